@@ -27,7 +27,7 @@ def wastage_index(daily: DataFrame, baseline: float = 100.0) -> DataFrame:
     w = Window.partitionBy(F.trunc("day", "month"))
     month_sum = F.sum("total").over(w)
     month_days = F.count(F.lit(1)).over(w)
-    mean = F.avg("total").over(w).cast("double")
+    mean = month_sum.cast("double") / month_days
     out = daily.select(
         "day",
         month_label(F.col("day")).alias("month_label"),

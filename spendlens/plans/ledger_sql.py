@@ -70,7 +70,7 @@ def with_ledger(body: str, ctes: str = "") -> str:
     return (
         f"WITH L AS ({CLEAN_LEDGER_SQL}),\n"
         "D AS (SELECT day, sum(amount) AS total FROM L GROUP BY day),\n"
-        "M AS (SELECT date_trunc('month', day)::DATE AS m, avg(total)::DOUBLE AS mean, "
+        "M AS (SELECT date_trunc('month', day)::DATE AS m, sum(total)::DOUBLE / count(*) AS mean, "
         "sum(total) AS s, count(*) AS c FROM D GROUP BY 1),\n"
         "W AS (SELECT day, strftime(day, '%b %Y') AS month_label, total, mean AS month_mean, "
         "CASE WHEN mean <> 0 THEN total::DOUBLE / mean * 100 END AS index, "
