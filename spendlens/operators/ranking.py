@@ -29,7 +29,7 @@ _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
 
 def with_positions(
     df: DataFrame,
-    value: str,
+    value,
     by=(),
     position: str = "position",
     count: str | None = None,
@@ -37,6 +37,9 @@ def with_positions(
 ) -> DataFrame:
     """Add ``position`` (1..n within each ``by`` group, ascending ``value``).
 
+    ``value`` is a column name or a list of them, compared in order; negate
+    a numeric column beforehand to rank it descending.
+
     Tied values take distinct consecutive positions.  With ``count`` set, the
     group's size n is added too.  The tie-breaker is derived from the input
     row order, so a recomputed task after an executor loss yields the same
@@ -46,7 +49,8 @@ def with_positions(
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = df.withColumn("__tb", F.monotonically_increasing_id())
-    order = [*by, value, "__tb"]
+    values = [value] if isinstance(value, str) else list(value)
+    order = [*by, *values, "__tb"]
     ranked = (
         keyed.repartitionByRange(n_parts, *order)
         .sortWithinPartitions(*order)
