@@ -14,22 +14,20 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job outputs.
 
-    The folder comes from ``spark.checkpoint.dir``, which a cluster points at
-    shared storage.  Only a local-mode session without that setting gets a
-    fresh private folder, so that single-machine runs work out of the box.
+    The folder is the one named by ``spark.checkpoint.dir``, which a cluster
+    points at shared storage, or the session's checkpoint directory if one
+    was set.  Only a local-mode session with neither gets a fresh private
+    folder, so that single-machine runs work out of the box.
     """
-    configured = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        master = spark.sparkContext.master or ""
+        master = sc.master or ""
         if not master.startswith("local"):
-            raise RuntimeError(
-                f"{CHECKPOINT_CONF} is not set; point it at shared storage"
-            )
+            raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at shared storage")
         configured = tempfile.mkdtemp(prefix="spendlens-")
-        spark.conf.set(CHECKPOINT_CONF, configured)
-    spark.sparkContext.setCheckpointDir(configured)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
@@ -45,3 +43,18 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path) if path.startswith("/") else path
+
+
+def materialize(df, label: str = "stage"):
+    """Write ``df`` to a new folder under the shared work folder and read it back.
+
+    This cuts the lineage like ``checkpoint()``, and the result is a plain
+    Parquet scan: unlike a checkpoint it carries no constraints inherited
+    from the plan that produced it, so iterative jobs keep planning fast
+    however many rounds they run.
+    """
+    spark = df.sparkSession
+    path = f"{work_dir(spark)}/materialized/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
