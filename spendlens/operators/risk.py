@@ -75,11 +75,13 @@ def unit_risk_profile(ledger: DataFrame, unit: str = "unit") -> DataFrame:
 
     A zero overall mean is replaced by 1, so the index never divides by zero.
     """
-    cells = ledger.groupBy("day", unit).agg(F.sum("amount").cast("double").alias("cell"))
-    overall = cells.agg(F.avg("cell")).scalar()
+    # Means are exact decimal sums divided by counts, so they do not depend
+    # on the order in which partial sums are combined.
+    cells = ledger.groupBy("day", unit).agg(F.sum("amount").alias("cell"))
+    overall = cells.agg((F.sum("cell").cast("double") / F.count(F.lit(1))).alias("o")).scalar()
     overall = F.when(overall == 0, F.lit(1.0)).otherwise(overall)
     per = cells.groupBy(F.trunc("day", "month").alias("month"), unit).agg(
-        F.avg("cell").alias("mean_cell")
+        (F.sum("cell").cast("double") / F.count(F.lit(1))).alias("mean_cell")
     )
     return per.select(
         "month",
@@ -161,7 +163,7 @@ def spend_by_period(daily: DataFrame, periods: DataFrame) -> DataFrame:
     periods, and streams the daily table past it; results are then joined
     back to all periods by key so empty periods keep a row.
     """
-    overall = daily.agg(F.avg(F.col("total").cast("double"))).scalar()
+    overall = daily.agg(F.sum("total").cast("double") / F.count(F.lit(1))).scalar()
     p = periods.select("period_id", "start_date", "end_date")
     cond = (F.col("day") >= F.col("start_date")) & (
         F.col("end_date").isNull() | (F.col("day") <= F.col("end_date"))

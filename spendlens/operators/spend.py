@@ -96,7 +96,7 @@ def average_daily_spend(daily: DataFrame) -> DataFrame:
         daily.groupBy(F.trunc("day", "month").alias("month"))
         .agg(
             F.count(F.lit(1)).alias("days"),
-            F.avg("total").cast("double").alias("mean_daily"),
+            (F.sum("total").cast("double") / F.count(F.lit(1))).alias("mean_daily"),
         )
         .orderBy("month")
     )

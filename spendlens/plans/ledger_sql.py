@@ -118,7 +118,7 @@ FROM (SELECT vendor_clean, sum(amount) AS total FROM L GROUP BY vendor_clean)
 ORDER BY total DESC, vendor_clean LIMIT 10""")
 
 AVERAGE_DAILY_SPEND_SQL = with_ledger("""
-SELECT date_trunc('month', day)::DATE AS month, count(*) AS days, avg(total::DOUBLE) AS mean_daily
+SELECT date_trunc('month', day)::DATE AS month, count(*) AS days, sum(total)::DOUBLE / count(*) AS mean_daily
 FROM D GROUP BY 1 ORDER BY 1""")
 
 MOVING_AVERAGE_SPEND_SQL = with_ledger("""
@@ -136,10 +136,10 @@ SELECT CAST(row_number() OVER (ORDER BY index DESC, day) AS INTEGER) AS rank, da
 FROM W WHERE high_risk ORDER BY index DESC, day LIMIT 20""")
 
 UNIT_RISK_PROFILE_SQL = with_ledger("""
-, C AS (SELECT day, unit, sum(amount)::DOUBLE AS cell FROM L GROUP BY day, unit),
-O AS (SELECT CASE WHEN avg(cell) = 0 THEN 1.0 ELSE avg(cell) END AS overall FROM C)
+, C AS (SELECT day, unit, sum(amount) AS cell FROM L GROUP BY day, unit),
+O AS (SELECT CASE WHEN sum(cell) = 0 THEN 1.0 ELSE sum(cell)::DOUBLE / count(*) END AS overall FROM C)
 SELECT date_trunc('month', day)::DATE AS month, strftime(date_trunc('month', day), '%b %Y') AS month_label,
-       unit, avg(cell) AS mean_cell, avg(cell) / any_value(overall) * 100 AS index
+       unit, sum(cell)::DOUBLE / count(*) AS mean_cell, sum(cell)::DOUBLE / count(*) / any_value(overall) * 100 AS index
 FROM C, O GROUP BY 1, 2, 3 ORDER BY 1, 3""")
 
 MONTHLY_WASTAGE_SUMMARY_SQL = with_ledger("""
@@ -162,7 +162,7 @@ FROM L, S WHERE sd > 0 AND abs((amount::DOUBLE - mu) / sd) > 3""")
 SPEND_BY_PERIOD_SQL = with_ledger("""
 SELECT p.period_id, p.period_name, p.kind, count(D.day) AS days, sum(D.total) AS total,
        (sum(D.total) / NULLIF(count(D.day), 0))::DOUBLE AS mean_daily,
-       (sum(D.total) / NULLIF(count(D.day), 0))::DOUBLE / (SELECT avg(total::DOUBLE) FROM D) * 100 AS index
+       (sum(D.total) / NULLIF(count(D.day), 0))::DOUBLE / (SELECT sum(total)::DOUBLE / count(*) FROM D) * 100 AS index
 FROM calendar_periods p LEFT JOIN D
   ON D.day >= p.start_date AND (p.end_date IS NULL OR D.day <= p.end_date)
 GROUP BY 1, 2, 3 ORDER BY 1""")

@@ -56,7 +56,7 @@ FROM daily JOIN mon ON date_trunc('month', full_date) = month ORDER BY full_date
 _GROUP_MEANS = f"""
 SELECT date_trunc('month', full_date)::DATE AS month,
        CASE WHEN mess_unit_name = 'CAFE' THEN 'CAFE' ELSE 'MAIN_MESS' END AS unit_group,
-       avg(amount::DOUBLE) AS mean_payment
+       sum(amount)::DOUBLE / count(amount) AS mean_payment
 FROM ({_NAMED}) n GROUP BY 1, 2
 """
 
