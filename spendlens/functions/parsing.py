@@ -9,36 +9,45 @@ from spendlens.functions.text import strip
 
 # A plain decimal number: optional sign, digits with optional fraction (or a
 # bare fraction), optional exponent.  Thousands separators, currency signs and
-# NaN are deliberately not numbers.
-NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+# NaN are deliberately not numbers.  Surrounding Unicode white space is
+# allowed and dropped.
+NUMBER_PATTERN = r"(?U)^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*$"
 
 # Year-month-day with one- or two-digit month and day, optionally followed by
-# a clock time after a space or a 'T'.
-ISO_DATE_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})([ T]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$"
+# a clock time after a space or a 'T', with surrounding white space allowed.
+ISO_DATE_PATTERN = r"(?U)^\s*(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?\s*$"
+_YMD = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+_BLANK = r"(?U)^\s*$"
+
+
+def is_blank(text: Column) -> Column:
+    """Null, empty or only white space."""
+    return text.isNull() | text.rlike(_BLANK)
 
 
 def is_number(text: Column) -> Column:
-    return strip(text).rlike(NUMBER_PATTERN)
+    return text.rlike(NUMBER_PATTERN)
 
 
 def parse_amount(text: Column, precision: int = 18, scale: int = 2) -> Column:
     """Text to a decimal rounded half up to ``scale``; null when not a number.
 
-    The text goes straight to decimal (never through a double), so ``12d`` or
-    ``NaN`` cannot sneak through and the rounding happens exactly once.
+    One anchored regular expression both validates and trims the text; it
+    goes straight to decimal (never through a double), so ``12d`` or ``NaN``
+    cannot sneak through and the rounding happens exactly once.
     """
-    t = strip(text)
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast(f"decimal({precision},{scale})"))
+    number = F.regexp_extract(text, NUMBER_PATTERN, 1)
+    return F.when(number != "", number.try_cast(f"decimal({precision},{scale})"))
 
 
 def parse_iso_date(text: Column) -> Column:
-    """Text to a date: ``yyyy-m-d`` (optionally with a time); null when not a real date."""
-    t = strip(text)
-    y = F.regexp_extract(t, ISO_DATE_PATTERN, 1)
-    m = F.regexp_extract(t, ISO_DATE_PATTERN, 2)
-    d = F.regexp_extract(t, ISO_DATE_PATTERN, 3)
-    iso = F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
-    return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(iso, "yyyy-MM-dd"))
+    """Text to a date: ``yyyy-m-d`` (optionally with a time); null when not a real date.
+
+    One regular-expression pass reduces a valid text to ``y-m-d``; the
+    strict date parser then rejects impossible dates such as 2025-09-31.
+    """
+    ymd = F.regexp_replace(text, ISO_DATE_PATTERN, "$1-$2-$3")
+    return F.when(ymd.rlike(_YMD), F.try_to_date(ymd, "yyyy-M-d"))
 
 
 def parse_date(text: Column, formats=()) -> Column:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.functions.parsing import parse_amount, parse_date
+from spendlens.functions.parsing import is_blank, parse_amount, parse_date
 from spendlens.functions.text import normalize_vendor, strip
 from spendlens.sources.sheets import resolve_columns
 
@@ -46,7 +46,7 @@ def _parsed(raw: DataFrame, amount_type: str, date_formats) -> DataFrame:
 
 
 def _reason(date_text: Column, amount: Column, day: Column) -> Column:
-    date_blank = date_text.isNull() | (strip(date_text) == "")
+    date_blank = is_blank(date_text)
     return (
         F.when(date_blank, F.lit(DATE_MISSING))
         .when(amount.isNull(), F.lit(AMOUNT_INVALID))
@@ -60,10 +60,7 @@ def fill_vendor(vendor: Column) -> Column:
 
 
 def clean_unit(classes: Column) -> Column:
-    trimmed = strip(classes)
-    return F.when(trimmed.isNull() | (trimmed == ""), F.lit(UNCATEGORIZED_UNIT)).otherwise(
-        F.upper(trimmed)
-    )
+    return F.when(is_blank(classes), F.lit(UNCATEGORIZED_UNIT)).otherwise(F.upper(strip(classes)))
 
 
 def clean_ledger(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spendlens.operators import ledger as ledger_ops
 from spendlens.operators import risk, spend
-from spendlens.sources.tables import CALENDAR_PERIODS, LEDGER_SHEETS, read_table
+from spendlens.sources.tables import CALENDAR_PERIODS, LEDGER_SHEETS, read_table, spread
 
 LEDGER_COLUMNS = (
     "day", "month", "month_label", "vendor", "vendor_clean", "unit", "amount",
@@ -22,7 +22,7 @@ LEDGER_COLUMNS = (
 
 
 def sheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, LEDGER_SHEETS)
+    return spread(read_table(spark, data_dir, LEDGER_SHEETS))
 
 
 def ledger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,3 +57,17 @@ def read_jdbc(
             .option("numPartitions", partitions)
         )
     return reader.load()
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over the cluster's cores when it yields fewer tasks than that.
+
+    A small file with a single row group is read by one task, which would then
+    run all of the row-wise cleaning alone.  Large inputs already have far
+    more splits than cores and pass through untouched, so no shuffle is added
+    at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
