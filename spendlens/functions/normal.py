@@ -38,10 +38,12 @@ def norm_cdf(x: Column) -> Column:
     ax = F.abs(x)
     e = F.exp(-ax * ax / 2.0)
     central = e * _poly(ax, list(reversed(_HART_NUM))) / _poly(ax, list(reversed(_HART_DEN)))
-    cont = ax + F.lit(0.65)
-    for k in (4.0, 3.0, 2.0, 1.0):
-        cont = ax + F.lit(k) / cont
-    tail_far = e / cont / F.lit(2.506628274631)
+    # Beyond 7.07 the tail is the continued fraction of Mills' ratio,
+    # x + 1/(x + 2/(x + 3/(x + ...))), evaluated bottom-up to 40 levels.
+    cont = ax
+    for k in range(40, 0, -1):
+        cont = ax + F.lit(float(k)) / cont
+    tail_far = e / cont / F.lit(math.sqrt(2 * math.pi))
     lower_tail = (
         F.when(ax > 37.0, F.lit(0.0))
         .when(ax < 7.07106781186547, central)

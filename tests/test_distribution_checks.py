@@ -14,6 +14,11 @@ from spendlens.plans.dashboard import ledger
 N01 = NormalDist()
 
 
+def phi(x):
+    """Standard normal distribution function without cancellation in the lower tail."""
+    return 0.5 * math.erfc(-x / math.sqrt(2))
+
+
 def _amounts(spark, data_dir, by=None):
     L = ledger(spark, data_dir)
     if by:
@@ -29,7 +34,7 @@ def test_normal_functions(spark):
     ps = [1e-12, 1e-6, 0.01, 0.2, 0.425, 0.5, 0.77, 0.99, 1 - 1e-9]
     df = spark.createDataFrame([(float(x),) for x in xs], "x double")
     for x, v in zip(xs, [r[0] for r in df.select(norm_cdf(F.col("x"))).collect()]):
-        assert v == pytest.approx(N01.cdf(x), rel=1e-12, abs=1e-300)
+        assert v == pytest.approx(phi(x), rel=1e-12, abs=1e-300)
     dp = spark.createDataFrame([(p,) for p in ps], "p double")
     for p, v in zip(ps, [r[0] for r in dp.select(norm_ppf(F.col("p"))).collect()]):
         assert v == pytest.approx(N01.inv_cdf(p), rel=1e-12)
@@ -77,7 +82,7 @@ def test_qq_pp_brute_force(spark, small_dir):
     assert [r["amount"] for r in qq] == xs and [r["position"] for r in pp] == list(range(1, n + 1))
     for i in range(0, n, 97):
         assert qq[i]["theoretical"] == pytest.approx(mean + sd * N01.inv_cdf((i + 0.5) / n), rel=1e-9)
-        assert pp[i]["theoretical"] == pytest.approx(N01.cdf((xs[i] - mean) / sd), rel=1e-9, abs=1e-15)
+        assert pp[i]["theoretical"] == pytest.approx(phi((xs[i] - mean) / sd), rel=1e-9, abs=1e-15)
         assert pp[i]["empirical"] == pytest.approx((i + 1) / n)
 
 
@@ -88,7 +93,7 @@ def _ks(xs):
     if sd == 0:
         return None
     z = sorted((x - mean) / sd for x in xs)
-    return max(max((i + 1) / n - N01.cdf(v), N01.cdf(v) - i / n) for i, v in enumerate(z))
+    return max(max((i + 1) / n - phi(v), phi(v) - i / n) for i, v in enumerate(z))
 
 
 def test_ks_brute_force(spark, small_dir):
@@ -156,7 +161,7 @@ def _swilk(x):
         ln = math.log(n)
         mu = -1.5861 - 0.31082 * ln - 0.083751 * ln ** 2 + 0.0038915 * ln ** 3
         s = math.exp(-0.4803 - 0.082676 * ln + 0.0030302 * ln ** 2)
-    return w, N01.cdf(-(y - mu) / s)
+    return w, phi(-(y - mu) / s)
 
 
 def test_shapiro_wilk_against_direct_algorithm(spark, small_dir):
