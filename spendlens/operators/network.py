@@ -23,7 +23,7 @@ def network_edges(ledger: DataFrame, vendor: str = "vendor", unit: str = "unit",
         F.sum(amount).alias("weight")
     )
     total = ledger.agg(F.sum(amount)).scalar()
-    return edges.withColumn("share", F.col("weight").cast("double") / total.cast("double"))
+    return edges.withColumn("share", F.try_divide(F.col("weight").cast("double"), total.cast("double")))
 
 
 def _endpoints(edges: DataFrame) -> DataFrame:

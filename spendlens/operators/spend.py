@@ -73,7 +73,7 @@ def unit_share(ledger: DataFrame) -> DataFrame:
     return (
         ledger.groupBy("unit")
         .agg(F.sum("amount").alias("total"))
-        .withColumn("share_pct", F.col("total").cast("double") / grand.cast("double") * 100.0)
+        .withColumn("share_pct", F.try_divide(F.col("total").cast("double"), grand.cast("double")) * 100.0)
         .orderBy(F.col("total").desc(), F.col("unit").asc())
     )
 

@@ -264,16 +264,21 @@ def ks_normal(df: DataFrame, col: str = "amount", by=("unit",), min_n: int = 2)
 
     D = max over i of max(i/n − Φ(z_i), Φ(z_i) − (i−1)/n) with the sample mean
     and deviation; the p-value is the asymptotic Kolmogorov tail at √n·D.
+    Group sizes and moments come first, so groups below ``min_n`` are
+    dropped before the distributed sort.
     """
     by = list(by)
-    m = moments(df, col, by).select(*by, F.col("mean").alias("__mu"), F.col("std_dev").alias("__sd"))
-    r = _ranked_amounts(df, col, by).join(m, by, "inner")
-    phi = norm_cdf((F.col("amount") - F.col("__mu")) / F.col("__sd"))
+    vals = df.select(*by, _x(col).alias("amount")).where(F.col("amount").isNotNull())
+    m = moments(vals, "amount", by).where(F.col("n") >= min_n).select(
+        *by, F.col("mean").alias("__mu"), F.col("std_dev").alias("__sd")
+    )
+    r = with_positions(vals.join(m, by, "inner"), "amount", by=by, count="n")
+    r = r.withColumn("__z", F.try_divide(F.col("amount") - F.col("__mu"), F.col("__sd")))
+    phi = norm_cdf(F.col("__z"))
     gap = F.greatest(F.col("position") / F.col("n") - phi, phi - (F.col("position") - 1) / F.col("n"))
-    d = r.groupBy(*by).agg(
-        F.first("n").alias("n"),
-        F.max(F.when(F.col("__sd") > 0, gap)).alias("statistic"),
-    ).where(F.col("n") >= min_n)
+    d = r.where(F.col("__sd") > 0).groupBy(*by).agg(F.max(gap).alias("statistic"))
+    sizes = r.groupBy(*by).agg(F.first("n").alias("n"))
+    d = sizes.join(d, by, "left")
     p = kolmogorov_sf(F.sqrt(F.col("n").cast("double")) * F.col("statistic"))
     return d.select(*by, "n", "statistic", F.when(F.col("statistic").isNotNull(), p).alias("p_value"))
 

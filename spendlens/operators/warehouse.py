@@ -107,7 +107,7 @@ def group_mean_payment(rows: DataFrame) -> DataFrame:
     """Mean amount per payment row for each (month, unit group)."""
     return (
         rows.groupBy(F.trunc("full_date", "month").alias("month"), "unit_group")
-        .agg((F.sum("amount").cast("double") / F.count("amount")).alias("mean_payment"))
+        .agg(F.try_divide(F.sum("amount").cast("double"), F.count("amount")).alias("mean_payment"))
         .orderBy("month", "unit_group")
     )
 

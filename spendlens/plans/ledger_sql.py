@@ -59,7 +59,7 @@ CLEAN_LEDGER_SQL = f"""
 SELECT p_day AS day, date_trunc('month', p_day)::DATE AS month,
        strftime(p_day, '%b %Y') AS month_label,
        {_VENDOR} AS vendor, {_VENDOR_CLEAN} AS vendor_clean, {_UNIT} AS unit,
-       p_amount AS amount, upload_id, uploaded_at, bill_no, remarks
+       p_amount AS amount, upload_id, uploaded_at::TIMESTAMP AS uploaded_at, bill_no, remarks
 FROM ({PARSED_SHEETS_SQL}) p
 WHERE ({REJECT_REASON_SQL}) IS NULL
 """
@@ -83,7 +83,7 @@ def with_ledger(body: str, ctes: str = "") -> str:
 CLEANED_LEDGER_SQL = with_ledger("SELECT * FROM L")
 
 INGEST_REJECTS_SQL = f"""
-SELECT upload_id, uploaded_at, date, amount, vendor, classes, bill_no, reason FROM (
+SELECT upload_id, uploaded_at::TIMESTAMP AS uploaded_at, date, amount, vendor, classes, bill_no, reason FROM (
   SELECT *, {REJECT_REASON_SQL} AS reason FROM ({PARSED_SHEETS_SQL}) p) WHERE reason IS NOT NULL
 """
 
