@@ -74,19 +74,34 @@ def modularity(e: DataFrame, membership: DataFrame, m: float) -> float:
     return inside / m - sq / (4.0 * m * m)
 
 
-def _community_graph(e: DataFrame, membership: DataFrame):
+# The community graph is one table (a, b, w, kind): kind 0 rows are the
+# weights between communities a < b, kind 1 rows (a = b) carry a community's
+# summed degree.  Contracting it is a single remap-and-aggregate.
+EDGE, DEGREE = 0, 1
+
+
+def _community_graph(e: DataFrame, membership: DataFrame) -> DataFrame:
     mem_s = membership.select(F.col("id").alias("src"), F.col("c").alias("a"))
     mem_d = membership.select(F.col("id").alias("dst"), F.col("c").alias("b"))
-    ce = e.join(mem_s, "src").join(mem_d, "dst").where(F.col("a") != F.col("b"))
-    ce = ce.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "w").groupBy("a", "b").agg(
-        F.sum("w").alias("w")
+    ce = e.join(mem_s, "src").join(mem_d, "dst").select("a", "b", "w", F.lit(EDGE).alias("kind"))
+    deg = node_degrees(e).join(membership, "id").select(
+        F.col("c").alias("a"), F.col("c").alias("b"), F.col("k").alias("w"), F.lit(DEGREE).alias("kind")
     )
-    deg = node_degrees(e).join(membership, "id").groupBy("c").agg(F.sum("k").alias("D"))
-    return ce, deg
+    return _contract(ce.unionByName(deg))
+
+
+def _contract(g: DataFrame) -> DataFrame:
+    """Drop edges inside a community, orient the rest a < b, and sum."""
+    g = g.where((F.col("kind") == DEGREE) | (F.col("a") != F.col("b")))
+    return g.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "w", "kind").groupBy(
+        "a", "b", "kind"
+    ).agg(F.sum("w").alias("w"))
 
 
-def _pointers(ce: DataFrame, deg: DataFrame, m: float) -> DataFrame:
+def _pointers(graph: DataFrame, m: float) -> DataFrame:
     """Each community's neighbour with the largest positive merge gain (ties: smaller id)."""
+    ce = graph.where(F.col("kind") == EDGE)
+    deg = graph.where(F.col("kind") == DEGREE).select(F.col("a").alias("c"), F.col("w").alias("D"))
     d = _both_ways(ce, "a", "b")
     d = d.join(deg.select(F.col("c").alias("x"), F.col("D").alias("Dx")), "x").join(
         deg.select(F.col("c").alias("y"), F.col("D").alias("Dy")), "y"
@@ -127,18 +142,13 @@ def _apply(mapping: DataFrame, membership: DataFrame) -> DataFrame:
     return membership.join(m, "c", "left").select("id", F.coalesce("nc", "c").alias("c"))
 
 
-def _remap_graph(ce: DataFrame, deg: DataFrame, mapping: DataFrame):
+def _remap_graph(graph: DataFrame, mapping: DataFrame) -> DataFrame:
     ma = mapping.select(F.col("x").alias("a"), F.col("t").alias("na"))
     mb = mapping.select(F.col("x").alias("b"), F.col("t").alias("nb"))
-    e2 = ce.join(ma, "a", "left").join(mb, "b", "left").select(
-        F.coalesce("na", "a").alias("a"), F.coalesce("nb", "b").alias("b"), "w"
-    ).where(F.col("a") != F.col("b"))
-    e2 = e2.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "w").groupBy("a", "b").agg(
-        F.sum("w").alias("w")
+    moved = graph.join(ma, "a", "left").join(mb, "b", "left").select(
+        F.coalesce("na", "a").alias("a"), F.coalesce("nb", "b").alias("b"), "w", "kind"
     )
-    mc = mapping.select(F.col("x").alias("c"), F.col("t").alias("nc"))
-    d2 = deg.join(mc, "c", "left").groupBy(F.coalesce("nc", "c").alias("c")).agg(F.sum("D").alias("D"))
-    return e2, d2
+    return _contract(moved)
 
 
 def merge_communities(
@@ -153,17 +163,15 @@ def merge_communities(
     ``membership_every`` rounds.
     """
     membership = materialize(membership, "membership")
-    ce, deg = _community_graph(e, membership)
-    ce, deg = materialize(ce, "community-edges"), materialize(deg, "community-degrees")
+    graph = materialize(_community_graph(e, membership), "community-graph")
     for r in range(max_rounds):
-        mapping = materialize(_merge_round(_pointers(ce, deg, m), m), "merges")
+        mapping = materialize(_merge_round(_pointers(graph, m), m), "merges")
         if not mapping.take(1):
             break
         membership = _apply(mapping, membership)
         if (r + 1) % membership_every == 0:
             membership = materialize(membership, "membership")
-        ce, deg = _remap_graph(ce, deg, mapping)
-        ce, deg = materialize(ce, "community-edges"), materialize(deg, "community-degrees")
+        graph = materialize(_remap_graph(graph, mapping), "community-graph")
     return materialize(membership, "membership")
 
 
