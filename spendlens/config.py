@@ -56,5 +56,5 @@ def materialize(df, label: str = "stage"):
     spark = df.sparkSession
     path = f"{work_dir(spark)}/materialized/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
