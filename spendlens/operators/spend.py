@@ -112,3 +112,29 @@ def moving_average(daily: DataFrame, days: int = 7) -> DataFrame:
     return daily.select(
         "day", "total", F.avg(F.col("total").cast("double")).over(w).alias(f"ma{days}")
     ).orderBy("day")
+
+
+DUPLICATE_KEYS = ("day", "vendor", "unit", "amount", "bill_no")
+
+
+def duplicate_payments(ledger: DataFrame, keys=DUPLICATE_KEYS) -> DataFrame:
+    """Payment lines that occur more than once, for an auditor to confirm or remove.
+
+    Lines are identical when all ``keys`` match (nulls match nulls).  ``kind``
+    says whether the copies sit in one sheet (``same_sheet``), each in its own
+    sheet, as when a sheet is sent again (``resent_sheet``), or both.
+    """
+    keys = list(keys)
+    groups = ledger.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.countDistinct("upload_id").alias("sheets"),
+        F.min("upload_id").alias("first_upload_id"),
+        F.min("uploaded_at").alias("first_seen"),
+        F.max("uploaded_at").alias("last_seen"),
+    )
+    kind = (
+        F.when(F.col("sheets") == 1, F.lit("same_sheet"))
+        .when(F.col("copies") == F.col("sheets"), F.lit("resent_sheet"))
+        .otherwise(F.lit("both"))
+    )
+    return groups.where(F.col("copies") > 1).withColumn("kind", kind)

@@ -124,3 +124,10 @@ def zscore_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def spend_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     periods = read_table(spark, data_dir, CALENDAR_PERIODS)
     return risk.spend_by_period(daily_totals(spark, data_dir), periods)
+
+
+def duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identical payment lines repeated within a sheet or across re-sent sheets."""
+    return spend.duplicate_payments(ledger(spark, data_dir)).orderBy(
+        F.col("copies").desc(), "day", "vendor", "unit", "amount"
+    )

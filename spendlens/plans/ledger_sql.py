@@ -166,3 +166,11 @@ SELECT p.period_id, p.period_name, p.kind, count(D.day) AS days, sum(D.total) AS
 FROM calendar_periods p LEFT JOIN D
   ON D.day >= p.start_date AND (p.end_date IS NULL OR D.day <= p.end_date)
 GROUP BY 1, 2, 3 ORDER BY 1""")
+
+DUPLICATE_PAYMENTS_SQL = with_ledger("""
+SELECT day, vendor, unit, amount, bill_no, count(*) AS copies, count(DISTINCT upload_id) AS sheets,
+       min(upload_id) AS first_upload_id, min(uploaded_at) AS first_seen, max(uploaded_at) AS last_seen,
+       CASE WHEN count(DISTINCT upload_id) = 1 THEN 'same_sheet'
+            WHEN count(*) = count(DISTINCT upload_id) THEN 'resent_sheet' ELSE 'both' END AS kind
+FROM L GROUP BY day, vendor, unit, amount, bill_no HAVING count(*) > 1
+ORDER BY copies DESC, day, vendor, unit, amount""")

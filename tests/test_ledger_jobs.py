@@ -23,6 +23,7 @@ JOBS = {
     "wastage_calendar": ledger_sql.WASTAGE_CALENDAR_SQL,
     "zscore_outliers": ledger_sql.ZSCORE_OUTLIERS_SQL,
     "spend_by_period": ledger_sql.SPEND_BY_PERIOD_SQL,
+    "duplicate_payments": ledger_sql.DUPLICATE_PAYMENTS_SQL,
 }
 
 
@@ -31,3 +32,18 @@ JOBS = {
 def test_job_matches_sql(spark, small_dir, odd_dir, name, which):
     data_dir = small_dir if which == "small" else odd_dir
     assert_same(getattr(dashboard, name)(spark, data_dir), JOBS[name], data_dir)
+
+
+def test_duplicate_payments_brute_force(spark, small_dir):
+    from collections import defaultdict
+
+    rows = dashboard.cleaned_ledger(spark, small_dir).collect()
+    groups = defaultdict(list)
+    for r in rows:
+        groups[(r["day"], r["vendor"], r["unit"], r["amount"], r["bill_no"])].append(r["upload_id"])
+    want = {k: (len(v), len(set(v))) for k, v in groups.items() if len(v) > 1}
+    got = {
+        (r["day"], r["vendor"], r["unit"], r["amount"], r["bill_no"]): (r["copies"], r["sheets"])
+        for r in dashboard.duplicate_payments(spark, small_dir).collect()
+    }
+    assert got == want
