@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlens.config import run_dir
 from spendlens.operators import ledger as ledger_ops
 from spendlens.operators import risk, spend
+from spendlens.sources.sinks import write_table
 from spendlens.sources.tables import CALENDAR_PERIODS, LEDGER_SHEETS, read_table, spread
 
 LEDGER_COLUMNS = (
@@ -31,13 +33,24 @@ def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaned_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ledger(spark, data_dir).select(*LEDGER_COLUMNS)
+    """Clean every sheet line and store the ledger as a table, partitioned by month.
+
+    The table is written to a new run folder under the shared work folder;
+    the stored table is returned, so later reads prune by month.
+    """
+    out = f"{run_dir(spark, 'ledger')}/ledger"
+    write_table(ledger(spark, data_dir).select(*LEDGER_COLUMNS), out, partition_by=("month",))
+    return spark.read.parquet(out).select(*LEDGER_COLUMNS)
+
+
+REJECT_COLUMNS = ("upload_id", "uploaded_at", "date", "amount", "vendor", "classes", "bill_no", "reason")
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ledger_ops.rejected_lines(sheets(spark, data_dir)).select(
-        "upload_id", "uploaded_at", "date", "amount", "vendor", "classes", "bill_no", "reason"
-    )
+    """Write the lines cleaning drops, with their reason, to a quarantine table."""
+    out = f"{run_dir(spark, 'quarantine')}/quarantine"
+    write_table(ledger_ops.rejected_lines(sheets(spark, data_dir)).select(*REJECT_COLUMNS), out)
+    return spark.read.parquet(out).select(*REJECT_COLUMNS)
 
 
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
