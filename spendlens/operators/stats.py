@@ -305,59 +305,55 @@ def _poly(coeffs, x: Column) -> Column:
 def shapiro_wilk(df: DataFrame, col: str = "amount", by=("unit",), min_n: int = 3, max_n: int = 5000) -> DataFrame:
     """Shapiro–Wilk W and its p-value per group of min_n..max_n values (AS R94).
 
-    Groups are size-checked first, so the per-group window below never holds
-    more than ``max_n`` rows; larger groups are left out before any sort.
+    Group sizes are counted first and larger groups dropped, so the windows
+    below never hold more than ``max_n`` rows.  Every per-group quantity is a
+    window aggregate over the same partitioning, so the rows are shuffled
+    once and then reduced to one row per group.
     """
     by = list(by)
     vals = df.select(*by, _x(col).alias("x")).where(F.col("x").isNotNull())
     sizes = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("n")).where(
         (F.col("n") >= min_n) & (F.col("n") <= max_n)
     )
-    small = vals.join(sizes, by, "inner")
-    w = Window.partitionBy(*by).orderBy("x")
-    r = small.withColumn("i", F.row_number().over(w))
+    w_all = Window.partitionBy(*by)
+    r = vals.join(sizes, by, "inner").withColumn("i", F.row_number().over(w_all.orderBy("x")))
     n = F.col("n").cast("double")
-    j = F.least(F.col("i"), F.col("n") + 1 - F.col("i"))
-    sign = F.signum(F.col("i") - (F.col("n") + 1) / 2.0)
-    r = r.withColumn("j", j).withColumn("sgn", sign).withColumn(
-        "m", norm_ppf((F.col("j") - 0.375) / (n + 0.25))
+    r = r.withColumn("j", F.least(F.col("i"), F.col("n") + 1 - F.col("i"))).withColumn(
+        "sgn", F.signum(F.col("i") - (F.col("n") + 1) / 2.0)
     )
-    g = r.groupBy(*by).agg(
-        F.first("n").alias("n"),
-        F.sum(F.when(F.col("sgn") != 0, F.col("m") * F.col("m"))).alias("summ2"),
-        F.max(F.when(F.col("j") == 1, F.col("m"))).alias("m1"),
-        F.max(F.when(F.col("j") == 2, F.col("m"))).alias("m2"),
-        F.min("x").alias("xmin"),
-        F.max("x").alias("xmax"),
-    )
-    nn = F.col("n").cast("double")
-    rsn = 1.0 / F.sqrt(nn)
+    r = r.withColumn("m", norm_ppf((F.col("j") - 0.375) / (n + 0.25)))
+    r = r.withColumns({
+        "summ2": F.sum(F.when(F.col("sgn") != 0, F.col("m") * F.col("m"))).over(w_all),
+        "m1": F.max(F.when(F.col("j") == 1, F.col("m"))).over(w_all),
+        "m2": F.max(F.when(F.col("j") == 2, F.col("m"))).over(w_all),
+        "range": F.max("x").over(w_all) - F.min("x").over(w_all),
+    })
+    rsn = 1.0 / F.sqrt(n)
     ssumm2 = F.sqrt(F.col("summ2"))
     a1 = F.when(F.col("n") == 3, F.lit(math.sqrt(0.5))).otherwise(_poly(_SW_C1, rsn) - F.col("m1") / ssumm2)
     a2 = -F.col("m2") / ssumm2 + _poly(_SW_C2, rsn)
+    r = r.withColumn("a1", a1).withColumn("a2", a2)
     fac = F.when(F.col("n") <= 3, None).when(
         F.col("n") > 5,
         F.sqrt((F.col("summ2") - 2 * F.col("m1") ** 2 - 2 * F.col("m2") ** 2) / (1 - 2 * F.col("a1") ** 2 - 2 * F.col("a2") ** 2)),
     ).otherwise(F.sqrt((F.col("summ2") - 2 * F.col("m1") ** 2) / (1 - 2 * F.col("a1") ** 2)))
-    g = g.withColumn("a1", a1).withColumn("a2", a2).withColumn("fac", fac)
+    r = r.withColumn("fac", fac)
     coef_abs = (
         F.when(F.col("j") == 1, F.col("a1"))
         .when((F.col("j") == 2) & (F.col("n") > 5), F.col("a2"))
         .otherwise(-F.col("m") / F.col("fac"))
     )
-    rr = r.select(*by, "x", "sgn", "j", "m").join(g, by, "inner").withColumn(
-        "coef", F.when(F.col("sgn") == 0, F.lit(0.0)).otherwise(F.col("sgn") * coef_abs)
-    ).withColumn("xs", F.try_divide(F.col("x"), F.col("xmax") - F.col("xmin")))
-    wg = Window.partitionBy(*by)
-    rr = rr.withColumn("sa", F.avg("coef").over(wg)).withColumn("sx", F.avg("xs").over(wg))
+    r = r.withColumn("coef", F.when(F.col("sgn") == 0, F.lit(0.0)).otherwise(F.col("sgn") * coef_abs))
+    r = r.withColumn("xs", F.try_divide(F.col("x"), F.col("range")))
+    r = r.withColumn("sa", F.avg("coef").over(w_all)).withColumn("sx", F.avg("xs").over(w_all))
     asa = F.col("coef") - F.col("sa")
     xsx = F.col("xs") - F.col("sx")
-    t = rr.groupBy(*by).agg(
+    t = r.groupBy(*by).agg(
         F.first("n").alias("n"),
         F.sum(asa * asa).alias("ssa"),
         F.sum(xsx * xsx).alias("ssx"),
         F.sum(asa * xsx).alias("sax"),
-        F.first(F.col("xmax") - F.col("xmin")).alias("range"),
+        F.first("range").alias("range"),
     )
     ssassx = F.sqrt(F.col("ssa") * F.col("ssx"))
     w1 = F.try_divide((ssassx - F.col("sax")) * (ssassx + F.col("sax")), F.col("ssa") * F.col("ssx"))
