@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import os
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlens.llm import byte_bpe, exact_duplicates, mixing, quality_classifier, quality_rules, simhash
+from spendlens.config import run_dir
+from spendlens.llm import (
+    byte_bpe, exact_duplicates, main_text, mixing, quality_classifier, quality_rules, simhash, similar_lines, warc,
+)
 
 #: The mix: sources are grouped five to a collection, then split by language.
 MIX_LEVELS = {
@@ -32,6 +36,24 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.choose_documents(table(spark, data_dir, "documents"), MIX_LEVELS, MIX_WEIGHTS, MIX_SHARE, MIX_EPOCHS)
 
 
+def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every page."""
+    return main_text.main_text(table(spark, data_dir, "pages"))
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page as WARC, one gzip member per record, and list the records read back."""
+    folder = run_dir(spark, "warc")
+    date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    whole = warc.write_archives(table(spark, data_dir, "pages"), f"{folder}/whole", date)
+    return warc.read_records(warc.normalise(whole, f"{folder}/records"))
+
+
+def line_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the lines that repeat an earlier one up to one character."""
+    return similar_lines.repeated_lines(table(spark, data_dir, "documents"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text counts of every document and the verdict of the learned decision list."""
     return quality_rules.judge_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
