@@ -116,7 +116,8 @@ def encoded(text: Column, tokenizer) -> Column:
         ends = np.cumsum([0, *(len(p) // 4 for p in packed)]).astype(np.int32)
         return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(packed), np.int32))
 
-    return ids(text)
+    # Else Spark would encode again for every use of the column.
+    return ids.asNondeterministic()(text)
 
 
 def decoded(ids: Column, tokenizer) -> Column:
