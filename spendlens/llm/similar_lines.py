@@ -8,8 +8,8 @@ many lines costs no more than its rows.  The edit distance to that partner is
 then verified.
 
 Writing out a line's whole neighbourhood is only needed if some other line can
-be near: one edit leaves the first or the second half of a line alone, so lines
-that share neither half, at equal or neighbouring lengths, are left out first.
+be near: one edit leaves three quarters of a line alone, so lines that no other
+line of equal or neighbouring length matches in three quarters are left out first.
 
 Defined results: documents are ordered by id, lines by number; a line counts as
 a repeat whether or not the earlier one is itself dropped.  Lines without a word
@@ -27,16 +27,14 @@ from spendlens.config import materialize
 from spendlens.llm.text import without_white_space
 
 
-def _half_keys(line: Column) -> Column:
-    """Hashes of both halves, as the shorter and as the longer of two lines one character apart."""
-    n = F.length(line)
+def _part_keys(line: Column) -> Column:
+    """Hashes of the line without each quarter, as the shorter and as the longer of two lines one character apart."""
 
-    def halves(length):
-        head = F.floor(length / 2).cast("int")
-        return [F.xxhash64(length, F.lit(0), F.substring(line, F.lit(1), head)),
-                F.xxhash64(length, F.lit(1), F.right(line, length - head))]
+    def without(length, k):
+        start, end = (F.floor(length * q / 4).cast("int") for q in (k, k + 1))
+        return F.xxhash64(length, F.lit(k), F.substring(line, F.lit(1), start), F.right(line, length - end))
 
-    return F.array(*halves(n), *halves(n - 1))
+    return F.array(*[without(F.length(line) - less, k) for less in (0, 1) for k in range(4)])
 
 
 def _neighbourhood(line: Column) -> Column:
@@ -90,16 +88,16 @@ def repeated_lines(documents: DataFrame, min_chars: int = 12) -> DataFrame:
     place = F.struct("doc_id", "number").alias("place")
     long = F.length("line") >= min_chars
     found = materialize(
-        text.select("doc_id", "number", F.xxhash64("line").alias("hash"), F.when(long, _half_keys(F.col("line"))).alias("halves")),
+        text.select("doc_id", "number", F.xxhash64("line").alias("hash"), F.when(long, _part_keys(F.col("line"))).alias("parts")),
         "lines",
     )
     first = materialize(
-        found.groupBy("hash").agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("n"), F.first("halves").alias("halves")),
+        found.groupBy("hash").agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("n"), F.first("parts").alias("parts")),
         "distinct-lines",
     )
-    halves = first.select("hash", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a != b").select("half")
-    close = halves.join(shared, "half", "left_semi").select("hash").distinct()
+    parts = first.select("hash", F.explode("parts").alias("part"))
+    shared = parts.groupBy("part").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a != b").select("part")
+    close = parts.join(shared, "part", "left_semi").select("hash").distinct()
     close = materialize(close, "close-lines")
     lines = text.select(F.xxhash64("line").alias("hash"), "line").join(close, "hash", "left_semi")
     lines = materialize(lines.groupBy("hash").agg(F.first("line").alias("line")).join(first.select("hash", "place"), "hash"), "close-texts")
