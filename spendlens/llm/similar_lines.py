@@ -31,20 +31,32 @@ def _part_keys(line: Column) -> Column:
     """Hashes of the line without each quarter, as the shorter and as the longer of two lines one character apart."""
 
     def without(length, k):
-        start, end = (F.floor(length * q / 4).cast("int") for q in (k, k + 1))
+        start, end = _quarter(length, F.lit(k))
         return F.xxhash64(length, F.lit(k), F.substring(line, F.lit(1), start), F.right(line, length - end))
 
     return F.array(*[without(F.length(line) - less, k) for less in (0, 1) for k in range(4)])
 
 
-def _neighbourhood(line: Column) -> Column:
-    """(key, whole) for the line itself and for each of its one-character deletions.
+def _quarter(length: Column, k: Column) -> tuple[Column, Column]:
+    return tuple(F.floor(length * q / 4).cast("int") for q in (k, k + 1))
+
+
+def _open_places(line: Column, parts: Column) -> Column:
+    """The characters an edit may touch, given which of ``_part_keys`` another line shares."""
+
+    def places(part):
+        start, end = _quarter(F.length(line) - F.floor(part / 4).cast("int"), part % 4)
+        return F.sequence(start + 1, F.least(end + 1, F.length(line)))
+
+    return F.array_distinct(F.flatten(F.transform(parts, places)))
+
+
+def _neighbourhood(line: Column, places: Column) -> Column:
+    """(key, role) for the line itself and for its one-character deletions at ``places``.
 
     Deletions are keyed twice: with the place, where two lines with the same
     rest differ in that one character, and without it, to meet a whole line.
     """
-    places = F.sequence(F.lit(1), F.length(line))
-
     def rest(p):
         return F.concat(F.substring(line, F.lit(1), p - 1), F.substring(line, p + 1, F.length(line)))
 
@@ -61,9 +73,10 @@ def _neighbourhood(line: Column) -> Column:
 def earlier_neighbours(lines: DataFrame) -> DataFrame:
     """(hash, near): the earliest place of another line within one edit.
 
-    ``lines`` holds distinct lines: hash, line and ``place``, where it first occurs.
+    ``lines`` holds distinct lines: hash, line, ``place``, where it first occurs, and
+    ``parts``, the numbers of the part keys it shares.
     """
-    keys = lines.select("hash", "line", "place", F.explode(_neighbourhood(F.col("line"))).alias("k")).select(
+    keys = lines.select("hash", "line", "place", F.explode(_neighbourhood(F.col("line"), _open_places(F.col("line"), F.col("parts")))).alias("k")).select(
         "hash", "place", "k.key", "k.role")
     keys = materialize(keys, "line-variants")
     first = F.min(F.struct("place", "hash")).alias("first")
@@ -95,12 +108,13 @@ def repeated_lines(documents: DataFrame, min_chars: int = 12) -> DataFrame:
         found.groupBy("hash").agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("n"), F.first("parts").alias("parts")),
         "distinct-lines",
     )
-    parts = first.select("hash", F.explode("parts").alias("part"))
+    parts = first.select("hash", F.posexplode("parts").alias("number", "part"))
     shared = parts.groupBy("part").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a != b").select("part")
-    close = parts.join(shared, "part", "left_semi").select("hash").distinct()
+    close = parts.join(shared, "part", "left_semi").groupBy("hash").agg(F.collect_set("number").alias("parts"))
     close = materialize(close, "close-lines")
-    lines = text.select(F.xxhash64("line").alias("hash"), "line").join(close, "hash", "left_semi")
-    lines = materialize(lines.groupBy("hash").agg(F.first("line").alias("line")).join(first.select("hash", "place"), "hash"), "close-texts")
+    lines = text.select(F.xxhash64("line").alias("hash"), "line").join(close, "hash")
+    lines = lines.groupBy("hash").agg(F.first("line").alias("line"), F.first("parts").alias("parts"))
+    lines = materialize(lines.join(first.select("hash", "place"), "hash"), "close-texts")
 
     repeats = first.join(earlier_neighbours(lines), "hash", "left").where("n > 1 OR near IS NOT NULL")
     earliest = F.least("place", "near").alias("earliest")
