@@ -8,7 +8,7 @@ from a generated grid, so digits that never occur still appear with 0.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.formatting import percent, signed_fixed
@@ -44,20 +44,11 @@ def digit_counts(df: DataFrame, col: str = "amount", mode: str = "integer", by=(
     have no leading digit at all (n = 0).
     """
     by = list(by)
-    d = df.select(*by, leading_digit(F.col(col), mode).alias("digit"))
-    counts = d.where(F.col("digit").isNotNull()).groupBy(*by, "digit").agg(
-        F.count(F.lit(1)).alias("observed")
+    bins = [F.struct(F.lit(k).alias("digit"), F.count_if(F.col("digit") == k).alias("observed")) for k in range(1, 10)]
+    counted = df.select(*by, leading_digit(F.col(col), mode).alias("digit")).groupBy(*by).agg(
+        F.count("digit").alias("n"), F.array(*bins).alias("bins")
     )
-    groups = df.select(*by).distinct() if by else df.sparkSession.range(1).select()
-    grid = groups.select(*by, F.explode(F.sequence(F.lit(1), F.lit(9))).alias("digit"))
-    full = grid.join(counts, [*by, "digit"], "left").withColumn(
-        "observed", F.coalesce(F.col("observed"), F.lit(0)).cast("bigint")
-    )
-    if by:
-        n = F.sum("observed").over(Window.partitionBy(*by))
-    else:
-        n = d.agg(F.count("digit")).scalar()
-    return full.withColumn("n", n)
+    return counted.select(*by, "n", F.explode("bins").alias("bin")).select(*by, "bin.digit", "bin.observed", "n")
 
 
 def benford_table(df: DataFrame, col: str = "amount", mode: str = "integer", expected: str = "rounded", by=()) -> DataFrame:

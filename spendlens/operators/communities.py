@@ -30,6 +30,8 @@ flat and a lost executor costs at most one round.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -152,7 +154,7 @@ def _remap_graph(graph: DataFrame, mapping: DataFrame) -> DataFrame:
 
 
 def merge_communities(
-    e: DataFrame, membership: DataFrame, m: float, max_rounds: int = 1000, membership_every: int = 4
+    e: DataFrame, membership: DataFrame, m: float, membership_every: int = 4
 ) -> DataFrame:
     """Run merge rounds until no neighbouring pair has a positive gain.
 
@@ -164,7 +166,7 @@ def merge_communities(
     """
     membership = materialize(membership, "membership")
     graph = materialize(_community_graph(e, membership), "community-graph")
-    for r in range(max_rounds):
+    for r in itertools.count():
         mapping = materialize(_merge_round(_pointers(graph, m), m), "merges")
         if not mapping.take(1):
             break
@@ -175,13 +177,13 @@ def merge_communities(
     return materialize(membership, "membership")
 
 
-def local_moves(e: DataFrame, ids: DataFrame, membership: DataFrame, m: float, max_sweeps: int = 8) -> DataFrame:
+def local_moves(e: DataFrame, ids: DataFrame, membership: DataFrame, m: float) -> DataFrame:
     """Louvain's node-moving phase, one bipartite side per sweep, kept only if Q rises."""
     side_of = ids.select("id", "node_type")
     k = materialize(node_degrees(e), "node-degrees")
     q = modularity(e, membership, m)
     stale = 0
-    for sweep in range(max_sweeps):
+    for sweep in itertools.count():
         side = "vendor" if sweep % 2 == 0 else "mess"
         deg = k.join(membership, "id").groupBy("c").agg(F.sum("k").alias("D"))
         nb = _both_ways(e).join(side_of.where(F.col("node_type") == side).select(F.col("id").alias("x")), "x", "left_semi")

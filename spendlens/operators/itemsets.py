@@ -123,13 +123,13 @@ def closed_itemsets(itemsets: DataFrame) -> DataFrame:
     implies an immediate one of equal count.
     """
     hit = _drop_one_subsets(itemsets).select("items", F.col("super_baskets").alias("baskets")).distinct()
-    return itemsets.join(hit, ["items", "baskets"], "left_anti")
+    return itemsets.join(hit, ["items", "baskets"], "left_anti").select(*itemsets.columns)
 
 
 def maximal_itemsets(itemsets: DataFrame) -> DataFrame:
     """Sets with no frequent proper superset at all."""
     covered = _drop_one_subsets(itemsets).select("items").distinct()
-    return itemsets.join(covered, "items", "left_anti")
+    return itemsets.join(covered, "items", "left_anti").select(*itemsets.columns)
 
 
 def same_sets(a: DataFrame, b: DataFrame) -> bool:

@@ -127,7 +127,7 @@ def monthly_wastage_summary(index: DataFrame) -> DataFrame:
     )
     out = index.groupBy(F.trunc("day", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("days"),
-        F.sum("total").alias("total"),
+        F.sum("total").cast("decimal(28,2)").alias("total"),
         F.count_if(F.col("high_risk")).alias("high_risk_days"),
         F.max("index").alias("peak_index"),
         F.min_by("day", peak_key).alias("__peak_day"),
@@ -171,7 +171,7 @@ def spend_by_period(daily: DataFrame, periods: DataFrame) -> DataFrame:
     hits = (
         daily.join(F.broadcast(p), cond, "inner")
         .groupBy("period_id")
-        .agg(F.count(F.lit(1)).alias("days"), F.sum("total").alias("total"))
+        .agg(F.count(F.lit(1)).alias("days"), F.sum("total").cast("decimal(28,2)").alias("total"))
     )
     out = periods.select("period_id", "period_name", "kind").join(hits, "period_id", "left")
     mean_daily = F.try_divide(F.col("total"), F.col("days")).cast("double")
@@ -191,3 +191,16 @@ __all__ = [
     "unit_risk_profile", "wastage_calendar", "monthly_wastage_summary", "zscore_outliers",
     "spend_by_period",
 ]
+
+
+def risk_day_drivers(ledger: DataFrame, high_days: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` vendors paid most on each high-risk day, with their share of the day's spend."""
+    paid = ledger.groupBy("day", "vendor_clean").agg(F.sum("amount").alias("total"), F.count(F.lit(1)).alias("payments"))
+    order = Window.partitionBy("day").orderBy(F.col("total").desc(), "vendor_clean")
+    whole = F.sum("total").over(Window.partitionBy("day"))
+    return (
+        paid.join(high_days.select("day"), "day", "left_semi")
+        .withColumns({"rank": F.row_number().over(order), "share": F.col("total").cast("double") / whole.cast("double")})
+        .where(F.col("rank") <= k)
+        .select("day", "rank", "vendor_clean", F.col("total").cast("decimal(28,2)").alias("total"), "payments", "share")
+    )

@@ -138,3 +138,41 @@ def duplicate_payments(ledger: DataFrame, keys=DUPLICATE_KEYS) -> DataFrame:
         .otherwise(F.lit("both"))
     )
     return groups.where(F.col("copies") > 1).withColumn("kind", kind)
+
+
+def late_lines(ledger: DataFrame, days: int = 14) -> DataFrame:
+    """Per month and unit: lines, those uploaded more than ``days`` days after their payment, and the longest delay."""
+    delay = F.date_diff(F.to_date(F.to_utc_timestamp("uploaded_at", F.current_timezone())), F.col("day"))
+    late = F.col("delay") > days
+    return ledger.withColumn("delay", delay).groupBy("month", "unit").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(late).alias("late_lines"),
+        F.coalesce(F.sum(F.when(late, F.col("amount"))), F.lit(0)).cast("decimal(28,2)").alias("late_total"),
+        F.max("delay").alias("max_delay"),
+    )
+
+
+def unit_month_matrix(ledger: DataFrame) -> DataFrame:
+    """Spend of every unit in every month of the ledger, 0 where it paid nothing.
+
+    The grid has one row per unit and month, however large the ledger is.
+    """
+    paid = ledger.groupBy("unit", "month").agg(F.sum("amount").alias("total"))
+    months = ledger.select("month").distinct().agg(F.collect_set("month")).scalar()
+    grid = ledger.select("unit").distinct().select("unit", F.explode(months).alias("month"))
+    total = F.coalesce("total", F.lit(0)).cast("decimal(28,2)")
+    return grid.join(paid, ["unit", "month"], "left").select("unit", "month", total.alias("total"))
+
+
+def supplier_dependency(ledger: DataFrame) -> DataFrame:
+    """Per unit: its vendors, the one paid most, that vendor's share and the sum of squared shares."""
+    paid = ledger.groupBy("unit", "vendor_clean").agg(F.sum("amount").alias("paid"))
+    amount = F.col("paid").cast("double")
+    return paid.groupBy("unit").agg(
+        F.count(F.lit(1)).alias("vendors"), F.sum("paid").cast("decimal(28,2)").alias("total"),
+        F.min(F.struct((-F.col("paid")).alias("less"), F.col("vendor_clean").alias("name"))).alias("top"),
+        F.sum(amount * amount).alias("squares"),
+    ).select(
+        "unit", "vendors", "total", F.col("top.name").alias("top_vendor"),
+        (-F.col("top.less").cast("double") / F.col("total").cast("double")).alias("top_share"),
+        (F.col("squares") / F.pow(F.col("total").cast("double"), F.lit(2.0))).alias("concentration"),
+    )

@@ -75,9 +75,7 @@ def daily_expense(fact: DataFrame, dates: DataFrame) -> DataFrame:
 
 def named_unit_rows(ledger: DataFrame, units=NAMED_UNITS) -> DataFrame:
     """Rows of the named units, by exact stored name, with their unit group."""
-    return ledger.where(F.col("mess_unit_name").isin(*units) & F.col("full_date").isNotNull()).withColumn(
-        "unit_group", unit_group(F.col("mess_unit_name"))
-    )
+    return ledger.where(F.col("mess_unit_name").isin(*units)).withColumn("unit_group", unit_group(F.col("mess_unit_name")))
 
 
 def monthly_wastage_report(rows: DataFrame, baseline: float = 100.0) -> DataFrame:
@@ -86,7 +84,7 @@ def monthly_wastage_report(rows: DataFrame, baseline: float = 100.0) -> DataFram
     The month window runs over the daily table, so it holds at most one
     month of days.
     """
-    daily = rows.groupBy("full_date").agg(
+    daily = rows.where(F.col("full_date").isNotNull()).groupBy("full_date").agg(
         F.sum(F.coalesce(F.col("amount"), F.lit(0))).alias("total_expense")
     )
     w = Window.partitionBy(F.trunc("full_date", "month"))
@@ -106,7 +104,7 @@ def monthly_wastage_report(rows: DataFrame, baseline: float = 100.0) -> DataFram
 def group_mean_payment(rows: DataFrame) -> DataFrame:
     """Mean amount per payment row for each (month, unit group)."""
     return (
-        rows.groupBy(F.trunc("full_date", "month").alias("month"), "unit_group")
+        rows.where(F.col("full_date").isNotNull()).groupBy(F.trunc("full_date", "month").alias("month"), "unit_group")
         .agg(F.try_divide(F.sum("amount").cast("double"), F.count("amount")).alias("mean_payment"))
         .orderBy("month", "unit_group")
     )

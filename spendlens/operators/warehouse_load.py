@@ -5,18 +5,20 @@ numbered with :func:`spendlens.operators.ranking.with_positions` on top of the
 current maximum id, and the dimension tables are written before the facts
 are keyed against them, so every id is fixed on storage before it is used.
 
-The incremental merge is safe to rerun: which sheets are merged is read back
-from the fact table itself (facts carry their ``upload_id``), appends are
-committed atomically per job, and dimension rows left behind by an
-interrupted run are reused rather than added again.
+The incremental merge is safe to rerun: a run's facts count only once the run
+is recorded as finished, and dimension rows left behind by an interrupted run
+are reused rather than added again.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.config import work_dir
+from spendlens.config import materialize
 from spendlens.functions.text import upper_trim
 from spendlens.operators.ledger import clean_ledger, rejected_lines
 from spendlens.operators.ranking import with_positions
@@ -27,6 +29,8 @@ DIMENSIONS = {
     "dim_mess_unit": ("mess_unit_id", "mess_unit_name"),
 }
 FACT_AMOUNT = "decimal(12,2)"
+#: The run that holds a warehouse's facts from before its first merge.
+GIVEN = "given"
 
 
 def _date_attributes(day) -> list:
@@ -52,7 +56,7 @@ def _ledger_keys(ledger: DataFrame) -> DataFrame:
 def _new_dimension_rows(existing: DataFrame | None, wanted: DataFrame, id_col: str, key: str) -> DataFrame:
     """Keys of ``wanted`` not yet in ``existing``, numbered after its largest id."""
     if existing is not None:
-        taken = existing.select(F.col("__match").alias(key))
+        taken = existing.where(F.col("__match").isNotNull()).select(F.col("__match").alias(key))
         wanted = wanted.join(taken, key, "left_anti")
         start = existing.agg(F.coalesce(F.max(id_col), F.lit(0))).first()[0]
     else:
@@ -67,7 +71,7 @@ def build_star_schema(spark: SparkSession, ledger: DataFrame, out_dir: str) -> d
     fact_expense is partitioned by month.  Ledger rows whose amount does not
     fit DECIMAL(12,2) are written to ``quarantine`` instead of the facts.
     """
-    keyed = _ledger_keys(ledger)
+    keyed = materialize(_ledger_keys(ledger.select("day", "month", "vendor", "unit", "amount", "upload_id")), "ledger")
     days = keyed.select(F.col("__date_key").alias("full_date")).distinct()
     dim_date = _new_dimension_rows(None, days, "date_id", "full_date")
     dim_date = dim_date.select("date_id", "full_date", *_date_attributes(F.col("full_date")))
@@ -87,7 +91,7 @@ def build_star_schema(spark: SparkSession, ledger: DataFrame, out_dir: str) -> d
     ).parquet(f"{out_dir}/quarantine")
     facts = (
         fitted.where(F.col("__amount12").isNotNull())
-        .join(F.broadcast(dims["dim_date"].select("date_id", F.col("full_date").alias("__date_key"))), "__date_key")
+        .join(dims["dim_date"].select("date_id", F.col("full_date").alias("__date_key")), "__date_key")
         .join(dims["dim_vendor"].select("vendor_id", F.col("vendor_name").alias("__vendor_key")), "__vendor_key")
         .join(dims["dim_mess_unit"].select("mess_unit_id", F.col("mess_unit_name").alias("__unit_key")), "__unit_key")
         .select(
@@ -97,6 +101,8 @@ def build_star_schema(spark: SparkSession, ledger: DataFrame, out_dir: str) -> d
             F.trunc("__date_key", "month").alias("month"),
         )
     )
+    # One shuffle by month and a salt keeps the files few however many tasks read the ledger.
+    facts = facts.repartition("month", F.pmod("expense_id", F.lit(4)))
     facts.write.mode("overwrite").partitionBy("month").parquet(f"{out_dir}/fact_expense")
     dims["fact_expense"] = spark.read.parquet(f"{out_dir}/fact_expense").drop("month")
     return dims
@@ -107,71 +113,81 @@ def init_warehouse(spark: SparkSession, tables: dict[str, DataFrame], out_dir: s
     for name in DIMENSIONS:
         tables[name].write.mode("overwrite").parquet(f"{out_dir}/{name}")
     tables["fact_expense"].withColumn("upload_id", F.lit(None).cast("bigint")).write.mode("overwrite").parquet(
-        f"{out_dir}/fact_expense"
+        f"{out_dir}/fact_expense/run={GIVEN}"
     )
 
 
+def _finished_runs(spark: SparkSession, wh_dir: str) -> DataFrame:
+    """The runs whose facts count: the given ones and those that were recorded as finished."""
+    given = spark.createDataFrame([(GIVEN,)], "run string")
+    try:
+        return given.unionByName(spark.read.schema("run string").parquet(f"{wh_dir}/finished_runs")).distinct()
+    except AnalysisException:  # nothing has been merged yet
+        return given
+
+
 def merge_sheets(spark: SparkSession, sheets: DataFrame, wh_dir: str) -> DataFrame:
     """Merge every not-yet-merged sheet into the warehouse at ``wh_dir``.
 
     Dimension rows are reused when their (trimmed, upper-cased) name or date
     matches, the lowest id winning; otherwise new rows are appended.  New
-    facts carry their ``upload_id``.  Rejected lines go to ``quarantine``.
-    Returns the merged upload ids of this run.
+    facts carry their ``upload_id``.  Lines that cleaning rejects, or whose
+    amount the fact table cannot hold, go to ``quarantine``.  Returns the
+    upload ids merged by this run.
+
+    A run writes its facts and its list of sheets to folders of its own and is
+    recorded in ``finished_runs`` last, in one file.  A run that stops before
+    that leaves nothing that counts, and the next one merges its sheets whole.
     """
-    fact_path = f"{wh_dir}/fact_expense"
-    merged = spark.read.parquet(fact_path).where(F.col("upload_id").isNotNull()).select("upload_id").distinct()
-    pending = sheets.join(merged, "upload_id", "left_anti")
-    work_dir(spark)
-    pending = pending.checkpoint(eager=True)
+    run = f"run-{uuid.uuid4().hex}"
+    merged_path = f"{wh_dir}/merged_uploads"
+    finished = _finished_runs(spark, wh_dir)
+    try:
+        merged = spark.read.parquet(merged_path).join(finished, "run", "left_semi").select("upload_id")
+        pending = sheets.join(merged, "upload_id", "left_anti")
+    except AnalysisException:
+        pending = sheets
+    pending = materialize(pending, "pending-sheets")
     # Keyed by sheet and overwritten per sheet, so a rerun cannot double it.
-    rejected_lines(pending).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+    rejected_lines(pending, FACT_AMOUNT).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "upload_id"
     ).parquet(f"{wh_dir}/quarantine")
-    keyed = _ledger_keys(clean_ledger(pending))
+    keyed = materialize(_ledger_keys(clean_ledger(pending, FACT_AMOUNT)), "pending-ledger")
     keys = {"dim_date": "__date_key", "dim_vendor": "__vendor_key", "dim_mess_unit": "__unit_key"}
     lookups = {}
     for name, (id_col, name_col) in DIMENSIONS.items():
-        existing = spark.read.parquet(f"{wh_dir}/{name}")
         match = F.col(name_col) if name == "dim_date" else upper_trim(F.col(name_col))
-        existing = existing.select(id_col, match.alias("__match")).where(F.col("__match").isNotNull())
+        existing = spark.read.parquet(f"{wh_dir}/{name}").select(id_col, match.alias("__match"))
         wanted = keyed.select(F.col(keys[name]).alias(name_col)).distinct()
         new_rows = _new_dimension_rows(existing, wanted, id_col, name_col)
         if name == "dim_date":
             new_rows = new_rows.select(id_col, name_col, *_date_attributes(F.col(name_col)))
         new_rows.write.mode("append").parquet(f"{wh_dir}/{name}")
         stored = spark.read.parquet(f"{wh_dir}/{name}")
-        match = F.col(name_col) if name == "dim_date" else upper_trim(F.col(name_col))
         lookups[name] = (
             stored.where(match.isNotNull())
             .groupBy(match.alias(keys[name]))
             .agg(F.min(id_col).alias(id_col))
         )
-    start = spark.read.parquet(fact_path).agg(F.coalesce(F.max("expense_id"), F.lit(0))).first()[0]
-    fitted = keyed.withColumn("__amount12", F.col("amount").try_cast(FACT_AMOUNT))
-    facts = (
-        fitted.where(F.col("__amount12").isNotNull())
-        .join(F.broadcast(lookups["dim_date"]), "__date_key")
-        .join(lookups["dim_vendor"], "__vendor_key")
-        .join(lookups["dim_mess_unit"], "__unit_key")
-        .select("upload_id", "date_id", "vendor_id", "mess_unit_id", F.col("__amount12").alias("amount"))
-    )
-    numbered = with_positions(facts, "upload_id", position="__pos")
-    numbered.select(
-        (F.col("__pos") + F.lit(start)).cast("bigint").alias("expense_id"),
+    facts_path = f"{wh_dir}/fact_expense"
+    start = spark.read.parquet(facts_path).agg(F.coalesce(F.max("expense_id"), F.lit(0))).first()[0]
+    keyed.join(lookups["dim_date"], "__date_key").join(lookups["dim_vendor"], "__vendor_key").join(
+        lookups["dim_mess_unit"], "__unit_key"
+    ).select(
+        (F.monotonically_increasing_id() + F.lit(start + 1)).alias("expense_id"),
         "date_id", "vendor_id", "mess_unit_id", "amount", "upload_id",
-    ).write.mode("append").parquet(fact_path)
-    done = pending.select("upload_id").distinct()
-    done.write.mode("append").parquet(f"{wh_dir}/merged_uploads")
-    return done
+    ).write.parquet(f"{facts_path}/run={run}")
+    pending.select("upload_id").distinct().write.parquet(f"{merged_path}/run={run}")
+    spark.createDataFrame([(run,)], "run string").coalesce(1).write.mode("append").parquet(f"{wh_dir}/finished_runs")
+    return spark.read.parquet(f"{merged_path}/run={run}")
 
 
 def merged_facts(spark: SparkSession, wh_dir: str) -> DataFrame:
     """Every fact, left-joined to its dimensions (null names for unknown keys)."""
-    fact = spark.read.parquet(f"{wh_dir}/fact_expense")
+    fact = spark.read.parquet(f"{wh_dir}/fact_expense").join(_finished_runs(spark, wh_dir), "run", "left_semi")
     dims = {n: spark.read.parquet(f"{wh_dir}/{n}") for n in DIMENSIONS}
     out = (
-        fact.join(F.broadcast(dims["dim_date"].select("date_id", "full_date")), "date_id", "left")
+        fact.join(dims["dim_date"].select("date_id", "full_date"), "date_id", "left")
         .join(dims["dim_vendor"].select("vendor_id", "vendor_name"), "vendor_id", "left")
         .join(dims["dim_mess_unit"].select("mess_unit_id", "mess_unit_name"), "mess_unit_id", "left")
     )

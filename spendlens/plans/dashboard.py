@@ -144,3 +144,23 @@ def duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return spend.duplicate_payments(ledger(spark, data_dir)).orderBy(
         F.col("copies").desc(), "day", "vendor", "unit", "amount"
     )
+
+
+def late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which units hand in sheets more than two weeks late, by month of payment."""
+    return spend.late_lines(ledger(spark, data_dir), days=14)
+
+
+def unit_month_spend_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full unit-by-month grid of spend behind the heat map."""
+    return spend.unit_month_matrix(ledger(spark, data_dir))
+
+
+def unit_supplier_dependency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each unit depends on few vendors."""
+    return spend.supplier_dependency(ledger(spark, data_dir))
+
+
+def risk_day_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three vendors behind each high-risk day."""
+    return risk.risk_day_drivers(ledger(spark, data_dir), high_risk_days(spark, data_dir))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.config import run_dir, work_dir
+from spendlens.config import materialize, run_dir, work_dir
 from spendlens.operators import baskets as bk
 from spendlens.operators import itemsets as its
 from spendlens.operators import warehouse as wh
@@ -69,8 +69,12 @@ def maximal_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return its.maximal_itemsets(frequent_itemsets(spark, data_dir))
 
 
-def _agreement(b: DataFrame) -> DataFrame:
-    fp = its.frequent_itemsets(b, MIN_SUPPORT, "fpgrowth")
+def _frequent(b: DataFrame) -> DataFrame:
+    """The frequent itemsets, mined once and stored."""
+    return materialize(its.frequent_itemsets(b, MIN_SUPPORT, "fpgrowth"), "itemsets")
+
+
+def _agreement(b: DataFrame, fp: DataFrame) -> DataFrame:
     ap = its.frequent_itemsets(b, MIN_SUPPORT, "apriori")
     closed_fp, closed_ap = its.closed_itemsets(fp), its.closed_itemsets(ap)
     max_fp, max_ap = its.maximal_itemsets(fp), its.maximal_itemsets(ap)
@@ -82,13 +86,13 @@ def _agreement(b: DataFrame) -> DataFrame:
 
 
 def miner_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _agreement(ledger_baskets(spark, data_dir))
+    b = ledger_baskets(spark, data_dir)
+    return _agreement(b, _frequent(b))
 
 
 def _rules(b: DataFrame) -> tuple[DataFrame, int]:
     n = b.count()
-    sets = its.frequent_itemsets(b, MIN_SUPPORT, "fpgrowth")
-    return its.association_rules(sets, n, MIN_CONFIDENCE), n
+    return its.association_rules(_frequent(b), n, MIN_CONFIDENCE), n
 
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +114,7 @@ def strong_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def mining_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     b = ledger_baskets(spark, data_dir)
     n = b.count()
-    sets = its.frequent_itemsets(b, MIN_SUPPORT, "fpgrowth")
+    sets = _frequent(b)
     strong = its.strong_rules(its.association_rules(sets, n, MIN_CONFIDENCE), n, MIN_LIFT)
     s = strong.agg(F.count(F.lit(1)).alias("rules"), F.max("lift").alias("max_lift"))
     return s.select(
@@ -142,8 +146,9 @@ def warehouse_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _export_rules(spark, data_dir):
     b = warehouse_baskets(spark, data_dir)
-    rules, n = _rules(b)
-    return b, its.strong_rules(rules, n, MIN_LIFT, strict=True)
+    n, sets = b.count(), _frequent(b)
+    rules = its.association_rules(sets, n, MIN_CONFIDENCE)
+    return b, sets, its.strong_rules(rules, n, MIN_LIFT, strict=True)
 
 
 def association_rules_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,8 +158,8 @@ def association_rules_export(spark: SparkSession, data_dir: str) -> DataFrame:
     joined as text), ``basket_stats``, ``item_frequency``, ``cooccurrence``
     and ``rule_graph``.  Raises if the two miners disagree.
     """
-    b, strong = _export_rules(spark, data_dir)
-    agree = _agreement(b).first()
+    b, sets, strong = _export_rules(spark, data_dir)
+    agree = _agreement(b, sets).first()
     if not (agree["closed_match"] and agree["maximal_match"]):
         raise RuntimeError("level-wise and FP-Growth mining disagree on closed or maximal itemsets")
     out = run_dir(spark, "rules_export")
@@ -168,5 +173,5 @@ def association_rules_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, strong = _export_rules(spark, data_dir)
+    _, _, strong = _export_rules(spark, data_dir)
     return its.rule_graph(strong, 10)

@@ -54,15 +54,17 @@ def network_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend per (vendor name, unit name) as stored; nulls as 0, unnamed nodes left out."""
-    fact = read_table(spark, data_dir, FACT).select("vendor_id", "mess_unit_id", "amount")
+    fact = read_table(spark, data_dir, FACT).groupBy("vendor_id", "mess_unit_id").agg(
+        F.sum(F.coalesce("amount", F.lit(0))).alias("amount")
+    )
     vendors = read_table(spark, data_dir, DIM_VENDOR).where(F.col("vendor_name").isNotNull())
     units = read_table(spark, data_dir, DIM_UNIT).where(F.col("mess_unit_name").isNotNull())
     rows = wh.star_join(fact, None, vendors, units).select(
         F.col("vendor_name").alias("vendor"),
         F.col("mess_unit_name").alias("unit"),
-        F.coalesce(F.col("amount"), F.lit(0)).alias("amount"),
+        "amount",
     )
-    return net.network_edges(rows)
+    return net.network_edges(rows).withColumn("weight", F.col("weight").cast("decimal(22,2)"))
 
 
 def vendor_network_report(spark: SparkSession, data_dir: str) -> DataFrame:

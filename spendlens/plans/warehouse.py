@@ -9,10 +9,12 @@ wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendlens.config import run_dir
 from spendlens.operators import warehouse as wh
 from spendlens.operators import warehouse_load as load
+from spendlens.operators.ledger import in_month
 from spendlens.plans.dashboard import ledger, sheets
 from spendlens.sources.tables import (
     DIM_DATE, DIM_UNIT, DIM_VENDOR, FACT, VENDOR_ALIASES, read_table, read_warehouse,
@@ -93,3 +95,24 @@ def warehouse_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame
     load.merge_sheets(spark, sheets(spark, data_dir), out)
     return load.merged_facts(spark, out)
 
+
+
+def month_report(spark: SparkSession, data_dir: str, year: int = 2025, month: int = 10) -> DataFrame:
+    """One month's daily totals, unit groups and mean, as a single list."""
+    def chosen(df: DataFrame) -> DataFrame:
+        return in_month(df, year, month, "month")
+
+    days = chosen(monthly_wastage_report(spark, data_dir))
+    groups = chosen(group_wastage(spark, data_dir))
+    kg, flag = F.col("estimated_wastage_kg"), F.lit(None).cast("boolean")
+    mean = days.groupBy("month").agg(F.first("month_avg").alias("month_avg"))
+
+    def section(df: DataFrame, name: str, item, expense: str, high, wastage) -> DataFrame:
+        return df.select(F.lit(name).alias("section"), item.alias("item"), F.col(expense).cast("double").alias("expense"),
+                         high.alias("high_wastage"), wastage.cast("double").alias("estimated_wastage_kg"))
+
+    return (
+        section(days, "day", F.date_format("full_date", "yyyy-MM-dd"), "total_expense", F.col("high_wastage"), kg)
+        .unionByName(section(groups, "group", F.col("unit_group"), "mean_payment", flag, kg))
+        .unionByName(section(mean, "month", F.date_format("month", "yyyy-MM"), "month_avg", flag, F.lit(None)))
+    )
