@@ -32,7 +32,8 @@ def _part_keys(line: Column) -> Column:
 
     def without(length, k):
         start, end = _quarter(length, F.lit(k))
-        return F.xxhash64(length, F.lit(k), F.substring(line, F.lit(1), start), F.right(line, length - end))
+        tail = F.substring(line, F.length(line) - length + end + 1, length - end)
+        return F.xxhash64(length, F.lit(k), F.substring(line, F.lit(1), start), tail)
 
     return F.array(*[without(F.length(line) - less, k) for less in (0, 1) for k in range(4)])
 
