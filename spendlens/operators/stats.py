@@ -12,10 +12,12 @@ attached as scalar subqueries, computed once and inlined.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendlens.functions.formatting import fixed, inr_label
 from spendlens.functions.normal import kolmogorov_sf, norm_cdf, norm_pdf, norm_ppf
 from spendlens.operators.ranking import with_positions
 
@@ -116,6 +118,40 @@ def summary_stats(df: DataFrame, col: str = "amount", by=("unit",)) -> DataFrame
     )
 
 
+#: Display names of the statistics to choose from, by the function that computes them.
+MOMENTS = {"Mean": "mean", "Std Dev": "std_dev", "Variance": "variance", "Min": "min", "Max": "max"}
+QUANTILES = {"Median": "median", "Q1 (25th %ile)": "q1", "Q3 (75th %ile)": "q3", "IQR": "iqr"}
+SHAPE = {"Skewness": "skewness", "Kurtosis": "kurtosis"}
+STATISTICS = (*MOMENTS, *QUANTILES, "Mode", *SHAPE)
+
+
+def chosen_statistics(df: DataFrame, chosen=STATISTICS, col: str = "amount") -> DataFrame:
+    """One row per chosen statistic with its value and display label; no rows without data.
+
+    Only the passes that the choice needs are made.
+    """
+    if not chosen:
+        raise ValueError("choose at least one statistic")
+    if unknown := set(chosen) - set(STATISTICS):
+        raise ValueError(f"unknown statistics: {', '.join(sorted(unknown))}")
+    every = df.withColumn("every", F.lit(0))
+    passes = [
+        (MOMENTS, lambda: moments(df, col).where("n > 0")),
+        (QUANTILES, lambda: quartiles(df, col).where("median IS NOT NULL")),
+        ({"Mode": "mode"}, lambda: modal_value(df, col).where("mode IS NOT NULL")),
+        # Grouped by a constant, so that no data gives no row.
+        (SHAPE, lambda: shape(every, col, by=("every",))),
+    ]
+    parts = []
+    for names, compute in passes:
+        if wanted := [n for n in names if n in chosen]:
+            rows = [F.struct(F.lit(n).alias("statistic"), F.col(names[n]).cast("double").alias("value")) for n in wanted]
+            parts.append(compute().select(F.inline(F.array(*rows))))
+    value = F.col("value")
+    label = F.when(F.col("statistic").isin(*SHAPE), fixed(value, 4)).otherwise(inr_label(value))
+    return reduce(DataFrame.unionByName, parts).withColumn("label", label)
+
+
 def box_summary(df: DataFrame, col: str = "amount", k: float = 1.5) -> DataFrame:
     """Quartiles, Tukey fences, whisker ends and the number of outliers."""
     q = quartiles(df, col)

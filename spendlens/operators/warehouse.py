@@ -153,6 +153,19 @@ def vendor_canonical_map(vendors: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
+def replaced_ids(names: DataFrame, id_col: str, name: Column) -> DataFrame:
+    """(id, kept_id) of every dimension row whose ``name`` a row with a lower id has too."""
+    named = names.select(F.col(id_col).alias("id"), name.alias("name")).where("name != ''")
+    kept = named.groupBy("name").agg(F.min("id").alias("kept_id"))
+    return named.join(kept, "name").where("id != kept_id").select("id", "kept_id")
+
+
+def repoint(fact: DataFrame, replaced: DataFrame, column: str) -> DataFrame:
+    """The facts with every replaced id of ``column`` exchanged for the kept one."""
+    ids = replaced.select(F.col("id").alias(column), "kept_id")
+    return fact.join(ids, column, "left").withColumn(column, F.coalesce("kept_id", column)).drop("kept_id")
+
+
 def _violations(df: DataFrame, table: str, column: str, kind: str, value: Column) -> DataFrame:
     return (
         df.where(F.col(column).isNotNull())

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlens.config import materialize
 from spendlens.operators import benford, stats
 from spendlens.plans.dashboard import ledger
 from spendlens.sources.tables import FACT, read_table
@@ -38,6 +39,11 @@ def summary_stats_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.summary_stats(ledger(spark, data_dir), by=("unit",))
 
 
+def summary_statistics(spark: SparkSession, data_dir: str, chosen=stats.STATISTICS) -> DataFrame:
+    """The statistics that a user picks, with display labels; the ledger is cleaned once for all of them."""
+    return stats.chosen_statistics(materialize(ledger(spark, data_dir).select("amount"), "amounts"), chosen)
+
+
 def amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.histogram(ledger(spark, data_dir))
 

@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.config import run_dir
+from spendlens.config import materialize, run_dir
 from spendlens.operators import ledger as ledger_ops
-from spendlens.operators import risk, spend
+from spendlens.operators import resent, risk, spend
+from spendlens.sources import csv_files
 from spendlens.sources.sinks import write_table
-from spendlens.sources.tables import CALENDAR_PERIODS, LEDGER_SHEETS, read_table, spread
+from spendlens.sources.tables import CALENDAR_PERIODS, CSV_FILES, LEDGER_SHEETS, read_table, spread
 
 LEDGER_COLUMNS = (
     "day", "month", "month_label", "vendor", "vendor_clean", "unit", "amount",
@@ -164,3 +165,35 @@ def unit_supplier_dependency(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_day_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three vendors behind each high-risk day."""
     return risk.risk_day_drivers(ledger(spark, data_dir), high_risk_days(spark, data_dir))
+
+
+def resent_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sheets that were sent again whole; also stores the ledger that counts each sheet once."""
+    stored = cleaned_ledger(spark, data_dir)
+    again = materialize(resent.resent_sheets(read_table(spark, data_dir, LEDGER_SHEETS)), "resent-sheets")
+    write_table(stored.join(again, "upload_id", "left_anti").select(*LEDGER_COLUMNS), f"{run_dir(spark, 'ledger')}/ledger_once")
+    return resent.with_totals(again, stored)
+
+
+FILE_LEDGER_COLUMNS = ("file_id", "uploaded_at", "day", "month", "month_label", "vendor", "vendor_clean", "unit", "amount")
+
+
+def csv_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean uploaded CSV files into one stored ledger.
+
+    Beside it go ``quarantine``, the lines left out with their reason, and
+    ``refused_files``, the files that could not be read.
+    """
+    out = run_dir(spark, "csv-files")
+    parsed = materialize(csv_files.parse_files(read_table(spark, data_dir, CSV_FILES)), "csv-files")
+    lines = csv_files.sheet_lines(parsed)
+    write_table(parsed.where("status != 'ok'").drop("lines"), f"{out}/refused_files")
+    write_table(ledger_ops.rejected_lines(lines), f"{out}/quarantine")
+    write_table(ledger_ops.clean_ledger(lines).select(*FILE_LEDGER_COLUMNS), f"{out}/ledger")
+    return spark.read.parquet(f"{out}/ledger")
+
+
+def csv_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each uploaded CSV file."""
+    parsed = materialize(csv_files.parse_files(read_table(spark, data_dir, CSV_FILES)), "csv-files")
+    return csv_files.file_report(parsed, ledger_ops.clean_ledger(csv_files.sheet_lines(parsed)))

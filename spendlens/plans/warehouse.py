@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.config import run_dir
+from spendlens.config import materialize, run_dir
+from spendlens.functions.text import canonical_vendor
 from spendlens.operators import warehouse as wh
 from spendlens.operators import warehouse_load as load
 from spendlens.operators.ledger import in_month
 from spendlens.plans.dashboard import ledger, sheets
+from spendlens.sources.sinks import write_table
 from spendlens.sources.tables import (
     DIM_DATE, DIM_UNIT, DIM_VENDOR, FACT, VENDOR_ALIASES, read_table, read_warehouse,
 )
@@ -96,7 +98,6 @@ def warehouse_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame
     return load.merged_facts(spark, out)
 
 
-
 def month_report(spark: SparkSession, data_dir: str, year: int = 2025, month: int = 10) -> DataFrame:
     """One month's daily totals, unit groups and mean, as a single list."""
     def chosen(df: DataFrame) -> DataFrame:
@@ -116,3 +117,26 @@ def month_report(spark: SparkSession, data_dir: str, year: int = 2025, month: in
         .unionByName(section(groups, "group", F.col("unit_group"), "mean_payment", flag, kg))
         .unionByName(section(mean, "month", F.date_format("month", "yyyy-MM"), "month_avg", flag, F.lit(None)))
     )
+
+
+def warehouse_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge vendor and unit rows that spell one name; return the repointed payments.
+
+    Stores ``dim_vendor``, ``dim_mess_unit``, ``fact_expense`` and
+    ``replaced_ids`` in a new run folder; the given warehouse stays as it is.
+    """
+    out = run_dir(spark, "warehouse_consolidate")
+    fact, _, vendors, units = _tables(spark, data_dir)
+    replaced = {
+        "vendor_id": wh.replaced_ids(vendor_canonical_map(spark, data_dir), "vendor_id", canonical_vendor("canonical")),
+        "mess_unit_id": wh.replaced_ids(unit_name_map(spark, data_dir), "mess_unit_id", F.col("unit")),
+    }
+    columns = fact.columns
+    for (column, ids), (name, dim) in zip(replaced.items(), ((DIM_VENDOR, vendors), (DIM_UNIT, units))):
+        ids = replaced[column] = materialize(ids, "replaced-ids")
+        write_table(dim.join(ids.select(F.col("id").alias(column)), column, "left_anti"), f"{out}/{name}")
+        fact = wh.repoint(fact, ids, column)
+    listed = [ids.select(F.lit(column).alias("column"), "id", "kept_id") for column, ids in replaced.items()]
+    write_table(listed[0].unionByName(listed[1]), f"{out}/replaced_ids")
+    write_table(fact.select(*columns), f"{out}/{FACT}")
+    return spark.read.parquet(f"{out}/{FACT}")

@@ -16,6 +16,7 @@ DIM_UNIT = "dim_mess_unit"
 FACT = "fact_expense"
 VENDOR_ALIASES = "vendor_aliases"
 CALENDAR_PERIODS = "calendar_periods"
+CSV_FILES = "csv_files"
 
 
 def table_path(data_dir: str, name: str) -> str:
