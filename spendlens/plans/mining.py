@@ -100,11 +100,15 @@ def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.select(*RULE_COLUMNS)
 
 
-def _strong(spark, data_dir):
-    rules, n = _rules(ledger_baskets(spark, data_dir))
+def strong_rules_of(b: DataFrame) -> DataFrame:
+    rules, n = _rules(b)
     return its.strong_rules(rules, n, MIN_LIFT)
 
 
+def _strong(spark, data_dir):
+    return strong_rules_of(ledger_baskets(spark, data_dir))
+
+
 def strong_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return _strong(spark, data_dir).select(
         "rank", "antecedents", "consequents", "support", "confidence", "lift"
