@@ -18,11 +18,12 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.config import work_dir
+from spendlens.config import materialize, work_dir
 from spendlens.functions.formatting import fixed
 from spendlens.operators.ranking import with_positions
 
@@ -142,31 +143,32 @@ def same_sets(a: DataFrame, b: DataFrame) -> bool:
 def association_rules(itemsets: DataFrame, n: int, min_confidence: float = 0.6) -> DataFrame:
     """Every split A → C of every frequent set of 2+ items, with standard metrics.
 
-    Splits are enumerated as bit masks 1 .. 2^k − 2; antecedent and
-    consequent counts come from two equi-joins back to the itemsets (every
-    subset of a frequent set is frequent).  The confidence cut is exact:
+    Consequents grow by one item at a time.  Moving an item from A to C never
+    raises the confidence, so a split below the cut is not grown further, and
+    long itemsets cost only the rules they give.  Antecedent and consequent
+    counts come from equi-joins back to the itemsets (every subset of a
+    frequent set is frequent).  The confidence cut is exact:
     count(S) · q ≥ count(A) · p for min_confidence = p / q.
     """
     conf = Fraction(str(min_confidence))
-    k = F.size("items")
-    masks = F.sequence(F.lit(1).cast("long"), F.pow(F.lit(2), k).cast("long") - 2)
-    splits = itemsets.where(k >= 2).select(
-        F.col("items").alias("__s"), F.col("baskets").alias("cS"), F.explode(masks).alias("__m")
-    )
-    def in_antecedent(x, i):
-        return F.floor(F.col("__m") / F.pow(F.lit(2), i)) % 2 == 1
-
-    splits = splits.select(
-        "cS",
-        F.filter("__s", in_antecedent).alias("antecedents"),
-        F.filter("__s", lambda x, i: ~in_antecedent(x, i)).alias("consequents"),
-    )
     counts = itemsets.select("items", "baskets")
-    rules = (
-        splits.join(counts.withColumnRenamed("items", "antecedents").withColumnRenamed("baskets", "cA"), "antecedents")
-        .join(counts.withColumnRenamed("items", "consequents").withColumnRenamed("baskets", "cC"), "consequents")
-        .where(F.col("cS") * conf.denominator >= F.col("cA") * conf.numerator)
+    antecedents = counts.toDF("antecedents", "cA")
+    splits = counts.where(F.size("items") >= 2).select(
+        "items", F.col("baskets").alias("cS"), F.lit(0).alias("last"), F.slice("items", 1, 0).alias("consequents")
     )
+    found = []
+    while not found or not splits.isEmpty():
+        longer = splits.where(F.col("last") < F.size("items")).select(
+            "items", "cS", "consequents", F.explode(F.sequence(F.col("last") + 1, F.size("items"))).alias("last")
+        )
+        longer = longer.withColumn("consequents", F.concat("consequents", F.array(F.element_at("items", F.col("last")))))
+        longer = longer.withColumn("antecedents", F.array_except("items", "consequents"))
+        kept = longer.join(antecedents, "antecedents").where(
+            F.col("cS") * conf.denominator >= F.col("cA") * conf.numerator
+        )
+        found.append(materialize(kept, "rules"))
+        splits = found[-1].select("items", "cS", "last", "consequents")
+    rules = reduce(DataFrame.unionByName, found).join(counts.toDF("consequents", "cC"), "consequents")
     return rules.select("antecedents", "consequents", *rule_metrics(n))
 
 

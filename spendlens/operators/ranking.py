@@ -81,3 +81,26 @@ def with_positions(
     return joined.withColumn(
         position, F.col("__offset") + F.col("__local") - F.col("__first") + 1
     ).drop("__tb", "__pid", "__local", "__first", "__offset")
+
+
+def rank_counts(counts: DataFrame, value: str, by=(), width: float = 1000.0) -> DataFrame:
+    """Add ``before``, the rows below each value in its group, and ``n``, the group's size.
+
+    ``counts`` holds one row per group and distinct value, with its number of
+    rows in ``c``.  Values are summed up within slices of ``width``, then over
+    the slices of a group, so no task gets all values of a large group.
+    """
+    by = list(by)
+    # A slice that is never null needs no filter, so both readers below share one shuffle of the counts.
+    sliced = counts.withColumn("__slice", F.coalesce(F.floor(F.col(value) / F.lit(width)), F.lit(0)))
+    earlier = (Window.unboundedPreceding, -1)
+    group = Window.partitionBy(*by)
+    slices = sliced.groupBy(*by, "__slice").agg(F.sum("c").alias("__rows"))
+    slices = slices.select(
+        *by, "__slice",
+        F.coalesce(F.sum("__rows").over(group.orderBy("__slice").rowsBetween(*earlier)), F.lit(0)).alias("__lower"),
+        F.sum("__rows").over(group).alias("n"),
+    )
+    inside = F.sum("c").over(Window.partitionBy(*by, "__slice").orderBy(value).rowsBetween(*earlier))
+    ranked = sliced.withColumn("__inside", F.coalesce(inside, F.lit(0))).join(slices, [*by, "__slice"])
+    return ranked.withColumn("before", F.col("__lower") + F.col("__inside")).drop("__slice", "__lower", "__inside")

@@ -1,10 +1,11 @@
 """Distribution statistics of payment amounts.
 
 Moments and shape come from single-pass partial aggregates.  Exact
-quantiles, the ECDF and the QQ/PP/KS statistics need each row's position in
-sort order; they use :func:`spendlens.operators.ranking.with_positions`, a
-range-partitioned sort, rather than ``percentile`` (which holds every
-distinct value of a group in one task's memory) or an unpartitioned window.
+quantiles and the normality tests count each distinct amount first and rank
+the counts (:func:`spendlens.operators.ranking.rank_counts`), so payments
+are never sorted or shuffled one by one.  The ECDF and the QQ and PP points
+return a row per payment; they use
+:func:`spendlens.operators.ranking.with_positions`, a range-partitioned sort.
 Scalars that a later step needs (the mean, the fences, the bandwidth) are
 attached as scalar subqueries, computed once and inlined.
 """
@@ -17,9 +18,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendlens.config import materialize
 from spendlens.functions.formatting import fixed, inr_label
 from spendlens.functions.normal import kolmogorov_sf, norm_cdf, norm_pdf, norm_ppf
-from spendlens.operators.ranking import with_positions
+from spendlens.operators.ranking import rank_counts, with_positions
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -60,28 +62,35 @@ def modal_value(df: DataFrame, col: str = "amount") -> DataFrame:
     )
 
 
+def value_counts(df: DataFrame, col: str = "amount", by=()) -> DataFrame:
+    """How often each group holds each distinct value: ``x`` and its count ``c``."""
+    return df.select(*by, _x(col).alias("x")).where("x IS NOT NULL").groupBy(*by, "x").agg(F.count(F.lit(1)).alias("c"))
+
+
 def exact_quantiles(df: DataFrame, col: str = "amount", probs=QUARTILES, by=(), names=None) -> DataFrame:
-    """Linearly interpolated quantiles: x[⌊h⌋] + (h − ⌊h⌋)(x[⌈h⌉] − x[⌊h⌋]), h = (n − 1)p.
+    """Linearly interpolated quantiles: x[⌊h⌋] + (h − ⌊h⌋)(x[⌈h⌉] − x[⌊h⌋]), h = (n − 1)p."""
+    return quantiles_of_counts(value_counts(df, col, by), probs, by, names)
 
-    Only the two order statistics around each quantile are kept after the
-    distributed sort, so the final aggregation touches a handful of rows per
-    group.
-    """
+
+def quantiles_of_counts(counts: DataFrame, probs=QUARTILES, by=(), names=None) -> DataFrame:
+    """The same quantiles from value counts; only the values around each one are kept."""
     names = names or [f"q{int(round(p * 100))}" for p in probs]
-    pos = with_positions(df.select(*by, _x(col).alias("__x")).where(F.col("__x").isNotNull()),
-                         "__x", by=by, count="__n")
-    aggs, wanted = [], None
+    ranked = rank_counts(counts, "x", by)
+
+    def holds(place):
+        return (F.col("before") < place) & (place <= F.col("before") + F.col("c"))
+
+    aggs, wanted = [], F.lit(False)
     for p, name in zip(probs, names):
-        h = (F.col("__n") - 1) * F.lit(p)
-        lo, hi = F.floor(h) + 1, F.ceil(h) + 1
-        cond = (F.col("position") == lo) | (F.col("position") == hi)
-        wanted = cond if wanted is None else (wanted | cond)
+        h = (F.col("n") - 1) * F.lit(p)
+        lo, hi = holds(F.floor(h) + 1), holds(F.ceil(h) + 1)
+        wanted = wanted | lo | hi
         aggs += [
-            F.max(F.when(F.col("position") == lo, F.col("__x"))).alias(f"__{name}_lo"),
-            F.max(F.when(F.col("position") == hi, F.col("__x"))).alias(f"__{name}_hi"),
+            F.max(F.when(lo, F.col("x"))).alias(f"__{name}_lo"),
+            F.max(F.when(hi, F.col("x"))).alias(f"__{name}_hi"),
             F.max(h - F.floor(h)).alias(f"__{name}_f"),
         ]
-    picked = pos.where(wanted).groupBy(*by).agg(*aggs)
+    picked = ranked.where(wanted).groupBy(*by).agg(*aggs)
     cols = list(by) + [
         (F.col(f"__{n}_lo") + F.col(f"__{n}_f") * (F.col(f"__{n}_hi") - F.col(f"__{n}_lo"))).alias(n)
         for n in names
@@ -224,26 +233,29 @@ _KERNEL_REACH = 40.0
 def density(df: DataFrame, col: str = "amount", points: int = 200) -> DataFrame:
     """Gaussian kernel density on an even grid (Silverman's rule bandwidth).
 
-    The bandwidth needs five numbers (n, deviation, iqr, min, max), which are
-    computed first and fetched as scalars.  The kernel sum then runs per
-    distinct value with its multiplicity, and each value is paired only with
-    the grid points within reach of its kernel instead of all of them.
+    The ledger is read once, into counts of its distinct values.  They give
+    the five numbers behind the bandwidth (n, deviation, iqr, min, max) and
+    then the kernel sums, for which each value is paired only with the grid
+    points within reach of its kernel.
     """
-    x = _x(col)
-    vals = df.select(x.alias("v")).where(F.col("v").isNotNull())
-    m = moments(vals, "v").first()
     spark = df.sparkSession
     empty = spark.createDataFrame([], "point int, x double, density double")
-    if m["n"] < 2 or m["std_dev"] is None:
+    counts = materialize(value_counts(df, col), "value-counts")
+    m = counts.agg(
+        F.sum("c").alias("n"), (F.sum(F.col("x") * F.col("c")) / F.sum("c")).alias("mean"),
+        F.min("x").alias("min"), F.max("x").alias("max"),
+    ).first()
+    if (m["n"] or 0) < 2:
         return empty
-    iqr = quartiles(vals, "v").first()["iqr"]
+    squares = counts.agg(F.sum(F.col("c") * (F.col("x") - m["mean"]) ** 2)).first()[0]
+    q = quantiles_of_counts(counts, (0.25, 0.75)).first()
     n = m["n"]
-    h = 1.059 * min(m["std_dev"], iqr / 1.349) * n ** -0.2
+    h = 1.059 * min(math.sqrt(squares / (n - 1)), (q["q75"] - q["q25"]) / 1.349) * n ** -0.2
     if not h > 0:
         return empty
     start = m["min"] - 2 * h
     step = (m["max"] - m["min"] + 4 * h) / (points - 1)
-    counts = vals.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
+    counts = counts.withColumnRenamed("x", "v")
     first = F.greatest(F.lit(1), F.ceil((F.col("v") - _KERNEL_REACH * h - start) / step) + 1)
     last = F.least(F.lit(points), F.floor((F.col("v") + _KERNEL_REACH * h - start) / step) + 1)
     touched = counts.select(
@@ -264,9 +276,9 @@ def density(df: DataFrame, col: str = "amount", points: int = 200) -> DataFrame:
     )
 
 
-def _ranked_amounts(df: DataFrame, col: str, by=()) -> DataFrame:
-    vals = df.select(*by, _x(col).alias("amount")).where(F.col("amount").isNotNull())
-    return with_positions(vals, "amount", by=by, count="n")
+def _ranked_amounts(df: DataFrame, col: str) -> DataFrame:
+    vals = df.select(_x(col).alias("amount")).where(F.col("amount").isNotNull())
+    return with_positions(vals, "amount", count="n")
 
 
 def ecdf(df: DataFrame, col: str = "amount") -> DataFrame:
@@ -299,23 +311,27 @@ def ks_normal(df: DataFrame, col: str = "amount", by=("unit",), min_n: int = 2)
     """Kolmogorov–Smirnov distance of standardised values from N(0, 1), per group.
 
     D = max over i of max(i/n − Φ(z_i), Φ(z_i) − (i−1)/n) with the sample mean
-    and deviation; the p-value is the asymptotic Kolmogorov tail at √n·D.
-    Group sizes and moments come first, so groups below ``min_n`` are
-    dropped before the distributed sort.
+    and deviation; the p-value is the asymptotic Kolmogorov tail at √n·D.  Of
+    equal values only the first and last position matter, so the counts of
+    distinct values are enough.
     """
+    return _ks_of_counts(materialize(value_counts(df, col, by), "value-counts"), by, min_n)
+
+
+def _ks_of_counts(counts: DataFrame, by, min_n: int) -> DataFrame:
     by = list(by)
-    vals = df.select(*by, _x(col).alias("amount")).where(F.col("amount").isNotNull())
-    m = moments(vals, "amount", by).where(F.col("n") >= min_n).select(
-        *by, F.col("mean").alias("__mu"), F.col("std_dev").alias("__sd")
+    x, c, n = F.col("x"), F.col("c"), F.col("n")
+    means = counts.groupBy(*by).agg(F.sum("c").alias("size"), (F.sum(x * c) / F.sum(c)).alias("mean"))
+    means = means.where(F.col("size") >= min_n)
+    squares = F.sum(c * (x - F.col("mean")) ** 2)
+    groups = counts.join(means, by).groupBy(*by, "size", "mean").agg(
+        F.sqrt(squares / (F.col("size") - 1)).alias("deviation")
     )
-    r = with_positions(vals.join(m, by, "inner"), "amount", by=by, count="n")
-    r = r.withColumn("__z", F.try_divide(F.col("amount") - F.col("__mu"), F.col("__sd")))
-    phi = norm_cdf(F.col("__z"))
-    gap = F.greatest(F.col("position") / F.col("n") - phi, phi - (F.col("position") - 1) / F.col("n"))
-    d = r.where(F.col("__sd") > 0).groupBy(*by).agg(F.max(gap).alias("statistic"))
-    sizes = r.groupBy(*by).agg(F.first("n").alias("n"))
-    d = sizes.join(d, by, "left")
-    p = kolmogorov_sf(F.sqrt(F.col("n").cast("double")) * F.col("statistic"))
+    r = rank_counts(counts, "x", by).join(groups, by)
+    phi = norm_cdf(F.try_divide(x - F.col("mean"), F.col("deviation")))
+    gap = F.greatest((F.col("before") + c) / n - phi, phi - F.col("before") / n)
+    d = r.groupBy(*by).agg(F.first("n").alias("n"), F.max(F.when(F.col("deviation") > 0, gap)).alias("statistic"))
+    p = kolmogorov_sf(F.sqrt(n.cast("double")) * F.col("statistic"))
     return d.select(*by, "n", "statistic", F.when(F.col("statistic").isNotNull(), p).alias("p_value"))
 
 
@@ -341,18 +357,20 @@ def _poly(coeffs, x: Column) -> Column:
 def shapiro_wilk(df: DataFrame, col: str = "amount", by=("unit",), min_n: int = 3, max_n: int = 5000) -> DataFrame:
     """Shapiro–Wilk W and its p-value per group of min_n..max_n values (AS R94).
 
-    Group sizes are counted first and larger groups dropped, so the windows
-    below never hold more than ``max_n`` rows.  Every per-group quantity is a
-    window aggregate over the same partitioning, so the rows are shuffled
-    once and then reduced to one row per group.
+    Group sizes come from the counts of distinct values, and larger groups are
+    dropped before their rows are written out again, so the windows below
+    never hold more than ``max_n`` rows.  Every per-group quantity is a window
+    aggregate over the same partitioning.
     """
+    return _shapiro_of_counts(value_counts(df, col, by), by, min_n, max_n)
+
+
+def _shapiro_of_counts(counts: DataFrame, by, min_n: int, max_n: int) -> DataFrame:
     by = list(by)
-    vals = df.select(*by, _x(col).alias("x")).where(F.col("x").isNotNull())
-    sizes = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("n")).where(
-        (F.col("n") >= min_n) & (F.col("n") <= max_n)
-    )
     w_all = Window.partitionBy(*by)
-    r = vals.join(sizes, by, "inner").withColumn("i", F.row_number().over(w_all.orderBy("x")))
+    places = F.sequence(F.col("before") + 1, F.col("before") + F.col("c"))
+    ranked = rank_counts(counts, "x", by).where(F.col("n").between(min_n, max_n))
+    r = ranked.select(*by, "x", "n", F.explode(places).alias("i"))
     n = F.col("n").cast("double")
     r = r.withColumn("j", F.least(F.col("i"), F.col("n") + 1 - F.col("i"))).withColumn(
         "sgn", F.signum(F.col("i") - (F.col("n") + 1) / 2.0)
@@ -426,10 +444,11 @@ def shapiro_wilk(df: DataFrame, col: str = "amount", by=("unit",), min_n: int =
 def normality_test(df: DataFrame, col: str = "amount", by=("unit",), switch: int = 5000, min_n: int = 3) -> DataFrame:
     """Shapiro–Wilk up to ``switch`` values, Kolmogorov–Smirnov above; p > 0.05 looks normal."""
     by = list(by)
-    sw = shapiro_wilk(df, col, by, min_n=min_n, max_n=switch).select(
+    counts = materialize(value_counts(df, col, by), "value-counts")
+    sw = _shapiro_of_counts(counts, by, min_n, switch).select(
         *by, "n", F.lit("shapiro_wilk").alias("test"), F.col("w").alias("statistic"), "p_value"
     )
-    ks = ks_normal(df, col, by, min_n=switch + 1).select(
+    ks = _ks_of_counts(counts, by, switch + 1).select(
         *by, "n", F.lit("kolmogorov_smirnov").alias("test"), "statistic", "p_value"
     )
     both = sw.unionByName(ks)

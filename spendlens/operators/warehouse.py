@@ -194,13 +194,8 @@ def check_integrity(fact, dates, vendors, units) -> DataFrame:
         text = F.date_format(F.col(u), "yyyy-MM-dd") if u == "full_date" else F.col(u)
         parts.append(_violations(tables[t], t, u, "duplicate_unique", text))
     for dim, k in (("dim_date", "date_id"), ("dim_vendor", "vendor_id"), ("dim_mess_unit", "mess_unit_id")):
-        missing = (
-            fact.where(F.col(k).isNotNull())
-            .select(k)
-            .join(tables[dim].select(k).distinct(), k, "left_anti")
-            .groupBy(k)
-            .agg(F.count(F.lit(1)).alias("rows"))
-        )
+        held = fact.where(F.col(k).isNotNull()).groupBy(k).agg(F.count(F.lit(1)).alias("rows"))
+        missing = held.join(tables[dim].select(k), k, "left_anti")
         parts.append(
             missing.select(
                 F.lit("fact_expense").alias("table_name"),

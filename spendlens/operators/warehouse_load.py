@@ -101,8 +101,8 @@ def build_star_schema(spark: SparkSession, ledger: DataFrame, out_dir: str) -> d
             F.trunc("__date_key", "month").alias("month"),
         )
     )
-    # One shuffle by month and a salt keeps the files few however many tasks read the ledger.
-    facts = facts.repartition("month", F.pmod("expense_id", F.lit(4)))
+    # Files follow the size of a month, however many tasks read the ledger.
+    facts = facts.hint("rebalance", "month")
     facts.write.mode("overwrite").partitionBy("month").parquet(f"{out_dir}/fact_expense")
     dims["fact_expense"] = spark.read.parquet(f"{out_dir}/fact_expense").drop("month")
     return dims

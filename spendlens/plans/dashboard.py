@@ -23,7 +23,6 @@ LEDGER_COLUMNS = (
     "upload_id", "uploaded_at", "bill_no", "remarks",
 )
 
-
 def sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, LEDGER_SHEETS))
 
@@ -40,7 +39,9 @@ def cleaned_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     the stored table is returned, so later reads prune by month.
     """
     out = f"{run_dir(spark, 'ledger')}/ledger"
-    write_table(ledger(spark, data_dir).select(*LEDGER_COLUMNS), out, partition_by=("month",))
+    # Files follow the size of a month, however many tasks read the sheets.
+    rows = ledger(spark, data_dir).select(*LEDGER_COLUMNS).hint("rebalance", "month")
+    write_table(rows, out, partition_by=("month",))
     return spark.read.parquet(out).select(*LEDGER_COLUMNS)
 
 

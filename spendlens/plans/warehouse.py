@@ -15,6 +15,7 @@ from spendlens.config import materialize, run_dir
 from spendlens.functions.text import canonical_vendor
 from spendlens.operators import warehouse as wh
 from spendlens.operators import warehouse_load as load
+from spendlens.operators.aliases import alias_candidates
 from spendlens.operators.ledger import in_month
 from spendlens.plans.dashboard import ledger, sheets
 from spendlens.sources.sinks import write_table
@@ -140,3 +141,10 @@ def warehouse_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
     write_table(listed[0].unionByName(listed[1]), f"{out}/replaced_ids")
     write_table(fact.select(*columns), f"{out}/{FACT}")
     return spark.read.parquet(f"{out}/{FACT}")
+
+
+def vendor_alias_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger spellings that may stand for a warehouse vendor, for a person to confirm as aliases."""
+    return alias_candidates(
+        ledger(spark, data_dir), read_table(spark, data_dir, DIM_VENDOR), read_table(spark, data_dir, VENDOR_ALIASES)
+    )

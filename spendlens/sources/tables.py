@@ -18,6 +18,8 @@ VENDOR_ALIASES = "vendor_aliases"
 CALENDAR_PERIODS = "calendar_periods"
 CSV_FILES = "csv_files"
 
+SCAN_TASKS_CONF = "spendlens.scan.tasks"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -60,15 +62,11 @@ def read_jdbc(
     return reader.load()
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over the cluster's cores when it yields fewer tasks than that.
+def spread(df: DataFrame) -> DataFrame:
+    """Deal the rows of a scan over as many tasks as ``spendlens.scan.tasks`` asks for, if it is set.
 
-    A small file with a single row group is read by one task, which would then
-    run all of the row-wise cleaning alone.  Large inputs already have far
-    more splits than cores and pass through untouched, so no shuffle is added
-    at scale.
+    Set it where the sheets lie in few Parquet row groups, which only as many
+    tasks can read.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    tasks = df.sparkSession.conf.get(SCAN_TASKS_CONF, None)
+    return df.repartition(int(tasks)) if tasks else df

@@ -30,6 +30,9 @@ SHEET_SCHEMA = (
     "vendor string, classes string, bill_no string, remarks string"
 )
 
+#: Every so many batches the totals are written whole, so reads never go back further.
+BATCHES_PER_SNAPSHOT = 20
+
 
 def sheet_stream(spark: SparkSession, landing_dir: str, sheets_per_batch: int = 1, fmt: str = "parquet") -> DataFrame:
     """Sheets as a stream, oldest file first, ``sheets_per_batch`` files per micro-batch."""
@@ -74,15 +77,27 @@ def start_ledger_ingest(
 
 def _upsert_batch(totals_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .parquet(f"{totals_dir}/batch_id={batch_id}")
-        )
+        if batch_id and batch_id % BATCHES_PER_SNAPSHOT == 0:
+            earlier = _versions(batch.sparkSession, totals_dir, batch_id)
+            batch = _latest(earlier.unionByName(batch.withColumn("batch_id", F.lit(batch_id))))
+        batch.write.mode("overwrite").parquet(f"{totals_dir}/batch_id={batch_id}")
 
     return write
 
 
+def _versions(spark: SparkSession, totals_dir: str, before: int) -> DataFrame:
+    """The batches below ``before``, from the last full snapshot on."""
+    snapshot = (before - 1) // BATCHES_PER_SNAPSHOT * BATCHES_PER_SNAPSHOT
+    return spark.read.parquet(totals_dir).where(F.col("batch_id").between(snapshot, before - 1))
+
+
+def _latest(versions: DataFrame) -> DataFrame:
+    latest = versions.groupBy("day", "unit").agg(
+        F.max_by(F.struct("total", "payments"), F.col("batch_id")).alias("v")
+    )
+    return latest.select("day", "unit", F.col("v.total").alias("total"), F.col("v.payments").alias("payments"))
+
+
 def start_daily_unit_totals(
     spark: SparkSession,
     landing_dir: str,
@@ -106,11 +121,8 @@ def start_daily_unit_totals(
 
 def current_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
     """The latest total of every (day, unit): the row of the newest batch holding it."""
-    versions = spark.read.parquet(totals_dir)
-    latest = versions.groupBy("day", "unit").agg(
-        F.max_by(F.struct("total", "payments"), F.col("batch_id")).alias("v")
-    )
-    return latest.select("day", "unit", F.col("v.total").alias("total"), F.col("v.payments").alias("payments"))
+    newest = spark.read.parquet(totals_dir).agg(F.max("batch_id")).first()[0]
+    return _latest(_versions(spark, totals_dir, (newest or 0) + 1))
 
 
 def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 import itertools
 from fractions import Fraction
+from itertools import combinations
 
 import pytest
 
@@ -95,3 +96,22 @@ def test_itemsets_against_brute_force(spark, small_dir):
                 if Fraction(cs, expected[a]) >= Fraction(3, 5):
                     want.add((a, cons))
     assert rules == want
+
+
+def test_rules_of_long_itemsets_match_brute_force(spark):
+    baskets = [set("abcde")] * 6 + [set("abc")] * 2 + [set("ad")] * 3 + [set("e")]
+    counts = {
+        items: n for k in range(1, 6) for items in combinations("abcde", k)
+        if (n := sum(b.issuperset(items) for b in baskets))
+    }
+    sets = spark.createDataFrame([(list(i), n) for i, n in counts.items()], "items array<string>, baskets bigint")
+    want = {}
+    for items, n in counts.items():
+        for k in range(1, len(items)):
+            for a in combinations(items, k):
+                c = tuple(i for i in items if i not in a)
+                if 10 * n >= 7 * counts[a]:
+                    want[a, c] = n * len(baskets) / counts[a] / counts[c]
+    got = its.association_rules(sets, len(baskets), 0.7).collect()
+    assert {(tuple(r["antecedents"]), tuple(r["consequents"])): r["lift"] for r in got} == pytest.approx(want)
+    assert len(got) == len(want)
