@@ -6,10 +6,11 @@ import os
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendlens.config import run_dir
 from spendlens.llm import (
-    byte_bpe, exact_duplicates, main_text, mixing, quality_classifier, quality_rules, simhash, similar_lines, warc,
+    byte_bpe, exact_duplicates, fill_in_middle, main_text, mixing, quality_classifier, quality_rules, simhash, similar_lines, warc,
 )
 
 #: The mix: sources are grouped five to a collection, then split by language.
@@ -79,3 +80,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts of every document, with digests of its ids and of the text they decode to."""
     return byte_bpe.round_trip(table(spark, data_dir, "documents"), tokenizer_path())
+
+
+def middle_last(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is rearranged to fill in its middle, with digests of the result and of the text rebuilt from it."""
+    made = fill_in_middle.fill_in_middle(table(spark, data_dir, "documents"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
