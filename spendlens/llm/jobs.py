@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from spendlens.config import run_dir
 from spendlens.llm import (
-    byte_bpe, exact_duplicates, fill_in_middle, main_text, mixing, quality_classifier, quality_rules, simhash, similar_lines, warc,
+    byte_bpe, exact_duplicates, fill_in_middle, lexical_search, main_text, mixing, quality_classifier, quality_rules, simhash,
+    similar_lines, warc,
 )
 
 #: The mix: sources are grouped five to a collection, then split by language.
@@ -88,3 +89,8 @@ def middle_last(spark: SparkSession, data_dir: str) -> DataFrame:
     return made.select(
         "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
         F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def search_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return lexical_search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
