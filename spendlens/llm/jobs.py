@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from spendlens.config import run_dir
 from spendlens.llm import (
-    byte_bpe, exact_duplicates, fill_in_middle, lexical_search, main_text, mixing, quality_classifier, quality_rules, simhash,
-    similar_lines, warc,
+    byte_bpe, exact_duplicates, fill_in_middle, lexical_search, main_text, mixing, quality_classifier, quality_rules,
+    repeated_passages, simhash, similar_lines, warc,
 )
 
 #: The mix: sources are grouped five to a collection, then split by language.
@@ -83,6 +83,12 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return byte_bpe.round_trip(table(spark, data_dir, "documents"), tokenizer_path())
 
 
+def passage_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document stand in passages of an earlier one, with a digest of the others."""
+    cut = repeated_passages.without_repeated_passages(table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def middle_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every document is rearranged to fill in its middle, with digests of the result and of the text rebuilt from it."""
     made = fill_in_middle.fill_in_middle(table(spark, data_dir, "documents"))
