@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -36,16 +36,12 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that local paths can be used by Python."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path) if path.startswith("/") else path
+#: Folders of the tables that ``materialize`` stored in this process, by the DataFrame it returned.
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_folders: dict[str, SparkSession] = {}
 
 
-def materialize(df, label: str = "stage"):
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     """Write ``df`` to a new folder under the shared work folder and read it back.
 
     This cuts the lineage like ``checkpoint()``, and the result is a plain
@@ -56,5 +52,28 @@ def materialize(df, label: str = "stage"):
     spark = df.sparkSession
     path = f"{work_dir(spark)}/materialized/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    _folder_of[stored], _folders[path] = path, spark
+    return stored
 
+
+def discard(*stored: DataFrame) -> None:
+    """Remove tables returned by ``materialize`` that nothing will read any more."""
+    for df in stored:
+        _remove(_folder_of.pop(df))
+
+
+def discard_all() -> None:
+    """Remove all tables that jobs of this process stored on their way.
+
+    Results that were not written elsewhere can't be read afterwards.
+    """
+    for path in list(_folders):
+        _remove(path)
+    _folder_of.clear()
+
+
+def _remove(path: str) -> None:
+    spark = _folders.pop(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
