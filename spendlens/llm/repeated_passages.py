@@ -26,7 +26,6 @@ than one another.  Rows with a null id lose no words, nor does another row on th
 
 from __future__ import annotations
 
-from functools import lru_cache
 from hashlib import blake2b
 
 import numpy as np
@@ -35,7 +34,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from spendlens.config import materialize
+from spendlens.config import discard, materialize
 
 #: Odd multipliers of the rolling hash and of its last mix.
 STEP, MIX = 0x9E3779B97F4A7C15, np.uint64(0xFF51AFD7ED558CCD)
@@ -43,8 +42,6 @@ STEP, MIX = 0x9E3779B97F4A7C15, np.uint64(0xFF51AFD7ED558CCD)
 TOLD = pa.list_(pa.struct([("start", pa.int32()), ("n", pa.int32()), ("digest", pa.binary())]))
 CUT = pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string())])
 
-word_hash = lru_cache(1 << 17)(xxh64_intdigest)
-
 
 def words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").split()
@@ -77,7 +74,7 @@ def pieces(text: str | None, k: int, group: int) -> tuple[np.ndarray, np.ndarray
     found = words(text)
     if len(found) < k:
         return (np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.uint64))
-    hashes = np.fromiter(map(word_hash, found), np.uint64, len(found))
+    hashes = np.fromiter(map(xxh64_intdigest, found), np.uint64, len(found))
     anchors = least_of(neighbours(hashes, group), k - group + 1)
     starts = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
     return neighbours(hashes, k), starts, anchors[starts]
@@ -161,7 +158,9 @@ def sources(found: DataFrame) -> DataFrame:
     first = materialize(edges.groupBy("edge").agg(F.min("source").alias("source")), "edge-sources")
     opened = edges.select("piece", "offset", "edge").join(first, "edge")
     opened = opened.groupBy("piece").agg(F.collect_list(part(F.col("offset"), F.lit(1), F.col("source"))).alias("parts"))
-    return whole.unionByName(opened)
+    known = materialize(whole.unionByName(opened), "path-sources")
+    discard(distinct, first)
+    return known
 
 
 def spans(found: DataFrame, known: DataFrame) -> DataFrame:
@@ -221,7 +220,9 @@ def without_repeated_passages(
     named = texts.where("id IS NOT NULL")
     table = bit_table(shared_anchors(named, k, group), bits)
     found = materialize(repeated_pieces(named, k, group, table), "path-edges")
-    repeats = materialize(spans(found, materialize(sources(found), "path-sources")), "path-spans")
+    known = sources(found)
+    repeats = materialize(spans(found, known), "path-spans")
+    discard(found, known)
     marked = _listed(verified(named, repeats, k), "start", "n", "digest")
 
     @F.arrow_udf("n_words long, n_removed long, kept string")
