@@ -25,10 +25,6 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | text.rlike(_BLANK)
 
 
-def is_number(text: Column) -> Column:
-    return text.rlike(NUMBER_PATTERN)
-
-
 def parse_amount(text: Column, precision: int = 18, scale: int = 2) -> Column:
     """Text to a decimal rounded half up to ``scale``; null when not a number.
 

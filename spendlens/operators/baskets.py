@@ -37,12 +37,6 @@ def item_frequency(b: DataFrame, k: int | None = 10) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "item", "baskets")
 
 
-def one_hot(b: DataFrame, items) -> DataFrame:
-    """Boolean basket-by-item table for a chosen, bounded list of items."""
-    keys = [c for c in b.columns if c != "items"]
-    return b.select(*keys, *[F.array_contains("items", F.lit(i)).alias(i) for i in items])
-
-
 def cooccurrence(b: DataFrame, k: int = 10) -> DataFrame:
     """Shared-basket counts among the k most frequent items, full k × k grid.
 

@@ -217,15 +217,17 @@ def local_moves(e: DataFrame, ids: DataFrame, membership: DataFrame, m: float) -
 
 
 def detect(edges: DataFrame, method: str = "greedy") -> DataFrame:
-    """Communities of a vendor-unit edge list (vendor, unit, weight > 0).
+    """Communities of a vendor-unit edge list (vendor, unit, weight).
+
+    Edges of no or negative weight draw nothing together, but their nodes count:
+    every node is in one community, if only in its own.
 
     Returns (node_type, node, community_id, modularity); ids run from 1 by
     community size descending, ties by the smallest (node_type, node).  The
     result is written once to the shared work folder and returned as a scan.
     """
-    edges = edges.where(F.col("weight") > 0)
     ids = node_ids(edges)
-    e = materialize(id_edges(edges, ids), "edges")
+    e = materialize(id_edges(edges.where(F.col("weight") > 0), ids), "edges")
     m = e.agg(F.sum("w")).first()[0] or 0.0
     membership = ids.select("id", F.col("id").alias("c"))
     if m > 0:

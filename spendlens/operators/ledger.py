@@ -105,14 +105,6 @@ def rejected_lines(raw: DataFrame, amount_type: str = "decimal(18,2)", date_form
     return out.drop("__amount", "__day")
 
 
-def drop_incomplete(df: DataFrame, cols) -> DataFrame:
-    return df.dropna(subset=list(cols))
-
-
-def positive_amounts(df: DataFrame, col: str = "amount") -> DataFrame:
-    return df.where(F.col(col) > 0)
-
-
 def in_month(df: DataFrame, year: int, month: int, col: str = "day") -> DataFrame:
     """Keep one calendar month with a half-open date range (pushes down to Parquet)."""
     start = F.make_date(F.lit(year), F.lit(month), F.lit(1))

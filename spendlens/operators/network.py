@@ -22,7 +22,7 @@ def network_edges(ledger: DataFrame, vendor: str = "vendor", unit: str = "unit",
     edges = ledger.groupBy(F.col(vendor).alias("vendor"), F.col(unit).alias("unit")).agg(
         F.sum(amount).alias("weight")
     )
-    total = ledger.agg(F.sum(amount)).scalar()
+    total = edges.agg(F.sum("weight")).scalar()
     return edges.withColumn("share", F.try_divide(F.col("weight").cast("double"), total.cast("double")))
 
 

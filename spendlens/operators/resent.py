@@ -1,8 +1,10 @@
-"""Payment sheets that were sent again whole."""
+"""Payment sheets that were sent again, whole or in part."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LINE = ("date", "amount", "vendor", "classes", "bill_no", "remarks")
@@ -37,3 +39,32 @@ def with_totals(resent: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add what each re-sent sheet would wrongly add to the ledger's total."""
     totals = ledger.groupBy("upload_id").agg(F.sum("amount").alias("total"))
     return resent.join(totals, "upload_id", "left").withColumn("total", F.coalesce("total", F.lit(0)).cast("decimal(28,2)"))
+
+
+#: What makes two cleaned lines equal; nulls equal nulls.
+CLEANED_LINE = ("day", "vendor", "unit", "amount", "bill_no")
+
+
+def first_arrivals(lines: DataFrame, earlier: list[DataFrame], days: int) -> tuple[DataFrame, DataFrame]:
+    """Part cleaned ``lines`` into those that arrive first and those that repeat another sheet's line.
+
+    A line repeats one that arrived at most ``days`` times 24 hours before it, among the
+    ``lines`` themselves or those of the tables ``earlier``, whether or not that one was a
+    repeat itself.  Equal lines of one sheet don't repeat each other.  Only the arrival
+    right before matters, so a sheet counts once for a line, however often it holds it.
+    """
+    line = F.sha2(F.to_json(F.struct(*CLEANED_LINE)), 256).alias("line")
+    arrival = ["line", "uploaded_at", "upload_id"]
+
+    def arrivals(rows: DataFrame, new: bool) -> DataFrame:
+        return rows.select(line, "uploaded_at", "upload_id").distinct().withColumn("new", F.lit(new))
+
+    now = arrivals(lines, True)
+    known = [arrivals(rows, False).join(now, "line", "left_semi") for rows in earlier]
+    before = F.lag("uploaded_at").over(Window.partitionBy("line").orderBy("uploaded_at", "upload_id"))
+    again = (
+        reduce(DataFrame.unionByName, known, now).withColumn("before", before)
+        .where(F.col("new") & (F.col("before") >= F.col("uploaded_at") - F.make_dt_interval(F.lit(days)))).select(*arrival)
+    )
+    keyed = lines.withColumn("line", line)
+    return keyed.join(again, arrival, "left_anti").drop("line"), keyed.join(again, arrival, "left_semi").drop("line")

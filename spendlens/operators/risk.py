@@ -159,8 +159,8 @@ def spend_by_period(daily: DataFrame, periods: DataFrame) -> DataFrame:
     """Daily spend within each named calendar period.
 
     Periods are inclusive date ranges; a null end means the period is open.
-    The range join broadcasts the period list, a short calendar of named
-    periods, and streams the daily table past it; results are then joined
+    The range join streams the daily table past the period list, a short
+    calendar; results are then joined
     back to all periods by key so empty periods keep a row.
     """
     overall = daily.agg(F.sum("total").cast("double") / F.count(F.lit(1))).scalar()
@@ -169,7 +169,7 @@ def spend_by_period(daily: DataFrame, periods: DataFrame) -> DataFrame:
         F.col("end_date").isNull() | (F.col("day") <= F.col("end_date"))
     )
     hits = (
-        daily.join(F.broadcast(p), cond, "inner")
+        daily.join(p, cond, "inner")
         .groupBy("period_id")
         .agg(F.count(F.lit(1)).alias("days"), F.sum("total").cast("decimal(28,2)").alias("total"))
     )
@@ -193,9 +193,16 @@ __all__ = [
 ]
 
 
-def risk_day_drivers(ledger: DataFrame, high_days: DataFrame, k: int = 3) -> DataFrame:
-    """The ``k`` vendors paid most on each high-risk day, with their share of the day's spend."""
-    paid = ledger.groupBy("day", "vendor_clean").agg(F.sum("amount").alias("total"), F.count(F.lit(1)).alias("payments"))
+def vendor_days(ledger: DataFrame) -> DataFrame:
+    """Spend and payments of every vendor and day."""
+    return ledger.groupBy("day", "vendor_clean").agg(F.sum("amount").alias("total"), F.count(F.lit(1)).alias("payments"))
+
+
+def risk_day_drivers(paid: DataFrame, high_days: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` vendors paid most on each high-risk day, with their share of the day's spend.
+
+    ``paid`` has the columns of :func:`vendor_days`.
+    """
     order = Window.partitionBy("day").orderBy(F.col("total").desc(), "vendor_clean")
     whole = F.sum("total").over(Window.partitionBy("day"))
     return (

@@ -66,14 +66,12 @@ def ingest_summary(ledger: DataFrame) -> DataFrame:
 def unit_share(ledger: DataFrame) -> DataFrame:
     """Spend per unit, largest first, with its percentage of all spend.
 
-    The grand total is a scalar subquery: computed once and inlined, without
-    a join or a single-partition window.
+    The grand total is a scalar subquery over the unit totals, which are summed once.
     """
-    grand = ledger.agg(F.sum("amount")).scalar()
+    totals = ledger.groupBy("unit").agg(F.sum("amount").alias("total"))
+    grand = totals.agg(F.sum("total")).scalar()
     return (
-        ledger.groupBy("unit")
-        .agg(F.sum("amount").alias("total"))
-        .withColumn("share_pct", F.try_divide(F.col("total").cast("double"), grand.cast("double")) * 100.0)
+        totals.withColumn("share_pct", F.try_divide(F.col("total").cast("double"), grand.cast("double")) * 100.0)
         .orderBy(F.col("total").desc(), F.col("unit").asc())
     )
 
@@ -154,13 +152,14 @@ def late_lines(ledger: DataFrame, days: int = 14) -> DataFrame:
 def unit_month_matrix(ledger: DataFrame) -> DataFrame:
     """Spend of every unit in every month of the ledger, 0 where it paid nothing.
 
-    The grid has one row per unit and month, however large the ledger is.
+    The grid has one row per unit and month, however large the ledger is.  A unit's
+    months are gathered in a map, and those of the whole ledger looked up in it.
     """
     paid = ledger.groupBy("unit", "month").agg(F.sum("amount").alias("total"))
-    months = ledger.select("month").distinct().agg(F.collect_set("month")).scalar()
-    grid = ledger.select("unit").distinct().select("unit", F.explode(months).alias("month"))
-    total = F.coalesce("total", F.lit(0)).cast("decimal(28,2)")
-    return grid.join(paid, ["unit", "month"], "left").select("unit", "month", total.alias("total"))
+    months = paid.agg(F.collect_set("month")).scalar()
+    units = paid.groupBy("unit").agg(F.map_from_entries(F.collect_list(F.struct("month", "total"))).alias("paid"))
+    total = F.coalesce(F.element_at("paid", F.col("month")), F.lit(0)).cast("decimal(28,2)")
+    return units.select("unit", "paid", F.explode(months).alias("month")).select("unit", "month", total.alias("total"))
 
 
 def supplier_dependency(ledger: DataFrame) -> DataFrame:

@@ -325,7 +325,8 @@ def _ks_of_counts(counts: DataFrame, by, min_n: int) -> DataFrame:
     means = means.where(F.col("size") >= min_n)
     squares = F.sum(c * (x - F.col("mean")) ** 2)
     groups = counts.join(means, by).groupBy(*by, "size", "mean").agg(
-        F.sqrt(squares / (F.col("size") - 1)).alias("deviation")
+        # Equal amounts deviate by nothing, but their mean may be off by a rounding error.
+        F.when(F.count(F.lit(1)) == 1, 0.0).otherwise(F.sqrt(squares / (F.col("size") - 1))).alias("deviation")
     )
     r = rank_counts(counts, "x", by).join(groups, by)
     phi = norm_cdf(F.try_divide(x - F.col("mean"), F.col("deviation")))

@@ -2,10 +2,9 @@
 
 The warehouse is ``fact_expense`` (one row per payment) with the dimensions
 ``dim_date``, ``dim_vendor`` and ``dim_mess_unit``.  Joins are plain equi-joins
-on surrogate keys.  The calendar dimension is bounded by the number of days
-and is broadcast; the vendor and unit dimensions grow with the data, so the
+on surrogate keys.  The vendor and unit dimensions grow with the data, so the
 choice between a broadcast and a shuffle join is left to adaptive execution,
-which decides on their measured size at run time.
+which decides on measured sizes at run time.
 """
 
 from __future__ import annotations
@@ -32,7 +31,7 @@ def star_join(
     """
     out = fact
     if dates is not None:
-        out = out.join(F.broadcast(dates), "date_id", how)
+        out = out.join(dates, "date_id", how)
     if vendors is not None:
         out = out.join(vendors, "vendor_id", how)
     if units is not None:
@@ -153,6 +152,23 @@ def vendor_canonical_map(vendors: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
+def spend_cube(ledger: DataFrame) -> DataFrame:
+    """Payments and spend for every combination of month, unit and vendor, and for all their subtotals.
+
+    The ledger is read once: payments are summed to the finest level first, and the
+    subtotals come from there.  ``level`` names the columns a row is grouped by, which
+    tells a subtotal's empty column from a name or date that is missing.
+    """
+    keys = ("month", "mess_unit_name", "vendor_name")
+    finest = ledger.groupBy(F.trunc("full_date", "month").alias("month"), *keys[1:]).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("spend"))
+    chosen = [F.when(F.grouping(key) == 0, F.lit(name)) for key, name in zip(keys, ("month", "unit", "vendor"))]
+    level = F.concat_ws(",", *chosen)
+    return finest.cube(*keys).agg(
+        level.alias("level"), F.sum("n").alias("payments"), F.sum("spend").cast("decimal(28,2)").alias("total")
+    ).select(F.when(F.col("level") == "", "all").otherwise(F.col("level")).alias("level"), *keys, "payments", "total")
+
+
 def replaced_ids(names: DataFrame, id_col: str, name: Column) -> DataFrame:
     """(id, kept_id) of every dimension row whose ``name`` a row with a lower id has too."""
     named = names.select(F.col(id_col).alias("id"), name.alias("name")).where("name != ''")

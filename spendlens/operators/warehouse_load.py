@@ -122,8 +122,10 @@ def _finished_runs(spark: SparkSession, wh_dir: str) -> DataFrame:
     given = spark.createDataFrame([(GIVEN,)], "run string")
     try:
         return given.unionByName(spark.read.schema("run string").parquet(f"{wh_dir}/finished_runs")).distinct()
-    except AnalysisException:  # nothing has been merged yet
-        return given
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return given  # nothing has been merged yet
 
 
 def merge_sheets(spark: SparkSession, sheets: DataFrame, wh_dir: str) -> DataFrame:
@@ -145,8 +147,10 @@ def merge_sheets(spark: SparkSession, sheets: DataFrame, wh_dir: str) -> DataFra
     try:
         merged = spark.read.parquet(merged_path).join(finished, "run", "left_semi").select("upload_id")
         pending = sheets.join(merged, "upload_id", "left_anti")
-    except AnalysisException:
-        pending = sheets
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        pending = sheets  # nothing has been merged yet
     pending = materialize(pending, "pending-sheets")
     # Keyed by sheet and overwritten per sheet, so a rerun cannot double it.
     rejected_lines(pending, FACT_AMOUNT).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(

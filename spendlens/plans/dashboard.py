@@ -165,7 +165,9 @@ def unit_supplier_dependency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_day_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three vendors behind each high-risk day."""
-    return risk.risk_day_drivers(ledger(spark, data_dir), high_risk_days(spark, data_dir))
+    paid = materialize(risk.vendor_days(ledger(spark, data_dir)), "vendor-days")
+    high = risk.high_risk_days(risk.wastage_index(spend.daily_totals(paid, "total")))
+    return risk.risk_day_drivers(paid, high)
 
 
 def resent_sheets(spark: SparkSession, data_dir: str) -> DataFrame:

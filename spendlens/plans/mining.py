@@ -62,11 +62,11 @@ def frequent_itemsets_levelwise(spark: SparkSession, data_dir: str, max_len: int
 
 
 def closed_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return its.closed_itemsets(frequent_itemsets(spark, data_dir))
+    return its.closed_itemsets(_frequent(ledger_baskets(spark, data_dir)))
 
 
 def maximal_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return its.maximal_itemsets(frequent_itemsets(spark, data_dir))
+    return its.maximal_itemsets(_frequent(ledger_baskets(spark, data_dir)))
 
 
 def _frequent(b: DataFrame) -> DataFrame:

@@ -25,8 +25,6 @@ SHEET = pa.struct([
 ])
 SHEET_TYPE = "status string, missing_columns array<string>, lines array<struct<{}>>".format(
     ", ".join(f"{f}: string" for f in FIELDS))
-#: Stands for a carriage return that ends no line, which ``csv`` would refuse.
-LONE_RETURN = "\ue000"
 END = "end"
 
 
@@ -36,7 +34,10 @@ def parse_csv(content: str | None) -> dict:
         return {"status": status, "missing_columns": list(missing), "lines": []}
 
     csv.field_size_limit(1 << 31)
-    text = re.sub(r"\r(?!\n)", LONE_RETURN, (content or "").removeprefix("\ufeff"))
+    text = (content or "").removeprefix("\ufeff")
+    # ``csv`` refuses a carriage return that ends no line, so a character that the text lacks stands for it.
+    lone_return = next(chr(c) for c in range(0xE000, 0x110000) if chr(c) not in text)
+    text = re.sub(r"\r(?!\n)", lone_return, text)
     # An open quote swallows the end mark.
     records = [r for r in csv.reader(StringIO(f"{text}\n{END}", newline="\n")) if r]
     closed = records.pop() == [END]
@@ -46,7 +47,7 @@ def parse_csv(content: str | None) -> dict:
         return refused("parse_error")
     places = {}
     for k, name in enumerate(records[0]):
-        places.setdefault(name.replace(LONE_RETURN, "\r").strip().lower(), k)
+        places.setdefault(name.replace(lone_return, "\r").strip().lower(), k)
     if missing := [c for c in REQUIRED if c not in places]:
         return refused("missing_columns", missing)
     for name, others in COLUMN_SYNONYMS.items():
@@ -54,7 +55,7 @@ def parse_csv(content: str | None) -> dict:
             if name not in places and other in places:
                 places[name] = places[other]
     found = [(f, places[f]) for f in FIELDS if f in places]
-    lines = [{f: r[k].replace(LONE_RETURN, "\r") or None for f, k in found if k < len(r)} for r in records[1:]]
+    lines = [{f: r[k].replace(lone_return, "\r") or None for f, k in found if k < len(r)} for r in records[1:]]
     return {"status": "ok", "missing_columns": [], "lines": lines}
 
 

@@ -15,6 +15,8 @@ being late, because nothing here uses a watermark.
   table of versioned batch folders; a retried batch rewrites its own folder,
   so reruns never double count.  The state holds one row per (day, unit),
   bounded by the calendar and the number of units, not by the data volume.
+* :func:`start_ledger_without_repeats` keeps lines that another sheet sent
+  shortly before out of the ledger and writes them to a table of their own.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendlens.operators.ledger import clean_ledger, rejected_lines
+from spendlens.operators.resent import first_arrivals
 
 SHEET_SCHEMA = (
     "upload_id bigint, uploaded_at timestamp, date string, amount string, "
@@ -119,6 +122,51 @@ def start_daily_unit_totals(
     ).start()
 
 
+def _split_repeats(out_dir: str, days: int):
+    """Write each batch's lines to ``ledger`` or ``repeats``, by what arrived before them.
+
+    Both tables are partitioned by batch and day of arrival.  They are the only memory:
+    a batch reads back the lines that arrived within ``days`` before it, so older ones
+    are forgotten.  A retried batch ignores and replaces what it wrote before.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        lines = clean_ledger(batch).withColumn("arrived", F.to_date("uploaded_at")).persist()
+        earliest = F.date_sub(F.lit(lines.agg(F.min("arrived")).first()[0]).cast("date"), days)
+        earlier = [
+            spark.read.schema(f"{_schema_of(lines)}, batch_id int").parquet(f"{out_dir}/{table}")
+            .where((F.col("batch_id") < batch_id) & (F.col("arrived") >= earliest)).drop("batch_id")
+            for table in ("ledger", "repeats") if batch_id
+        ]
+        kept, repeats = first_arrivals(lines, earlier, days)
+        for table, rows in (("ledger", kept), ("repeats", repeats)):
+            rows.write.mode("overwrite").partitionBy("arrived").parquet(f"{out_dir}/{table}/batch_id={batch_id}")
+        lines.unpersist()
+
+    return write
+
+
+def _schema_of(df: DataFrame) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in df.dtypes)
+
+
+def start_ledger_without_repeats(
+    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, days: int = 30,
+    sheets_per_batch: int = 1000, available_now: bool = True,
+) -> StreamingQuery:
+    """Start the ledger stream that counts a line sent again within ``days`` once.
+
+    A line is a repeat if another sheet, uploaded before it and at most ``days`` times 24
+    hours earlier, held an equal line.  Sheets must land in the order of their upload;
+    within a batch they may lie in any order.  No line is dropped for its payment date.
+    """
+    return _trigger(
+        sheet_stream(spark, landing_dir, sheets_per_batch).writeStream
+        .foreachBatch(_split_repeats(out_dir, days)).option("checkpointLocation", f"{checkpoint_dir}/without-repeats"),
+        available_now,
+    ).start()
+
+
 def current_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
     """The latest total of every (day, unit): the row of the newest batch holding it."""
     newest = spark.read.parquet(totals_dir).agg(F.max("batch_id")).first()[0]

@@ -35,7 +35,7 @@ def test_reports_by_hand(spark):
     assert {tuple(r) for r in spend.supplier_dependency(L).collect()} == {
         ("A", 2, Decimal("100.00"), "Rice", 0.6, 0.52), ("B", 1, Decimal("5.00"), "Oil", 1.0, 1.0)}
     high = spark.createDataFrame([(D(2025, 8, 1),)], "day date")
-    assert [tuple(r) for r in risk.risk_day_drivers(L, high).orderBy("rank").collect()] == [
+    assert [tuple(r) for r in risk.risk_day_drivers(risk.vendor_days(L), high).orderBy("rank").collect()] == [
         (D(2025, 8, 1), 1, "Rice", Decimal("60.00"), 2, 60 / 90), (D(2025, 8, 1), 2, "Milk", Decimal("30.00"), 1, 30 / 90)]
 
 
