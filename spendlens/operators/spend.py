@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendlens.config import materialize
 from spendlens.operators.ledger import month_label
 
 
@@ -155,7 +156,7 @@ def unit_month_matrix(ledger: DataFrame) -> DataFrame:
     The grid has one row per unit and month, however large the ledger is.  A unit's
     months are gathered in a map, and those of the whole ledger looked up in it.
     """
-    paid = ledger.groupBy("unit", "month").agg(F.sum("amount").alias("total"))
+    paid = materialize(ledger.groupBy("unit", "month").agg(F.sum("amount").alias("total")), "unit-months")
     months = paid.agg(F.collect_set("month")).scalar()
     units = paid.groupBy("unit").agg(F.map_from_entries(F.collect_list(F.struct("month", "total"))).alias("paid"))
     total = F.coalesce(F.element_at("paid", F.col("month")), F.lit(0)).cast("decimal(28,2)")
