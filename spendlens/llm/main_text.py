@@ -20,31 +20,31 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.llm.page_blocks import Block, page_blocks
+from spendlens.llm.page_blocks import PATH_SLOTS, Block, page_blocks, path_slot
 from spendlens.llm.page_layouts import practice_page
 
-PATH_SLOTS, WORD_SLOTS, HIDDEN = 192, 32, 12
+WORD_SLOTS, HIDDEN = 32, 12
 INPUTS = PATH_SLOTS + WORD_SLOTS + 3
 #: Blocks labelled at once, padding included, unless one page has more.
 BATCH_BLOCKS = 8192
 
 
 @lru_cache(1 << 16)
-def _slot(word: str, slots: int) -> int:
-    return crc32(word.encode("utf-8", "surrogatepass")) % slots
+def _word_slot(word: str) -> int:
+    return crc32(word.encode("utf-8", "surrogatepass")) % WORD_SLOTS
 
 
 def block_vectors(blocks: list[Block]) -> np.ndarray:
     out = np.zeros((len(blocks), INPUTS), np.float32)
     for row, block in zip(out, blocks):
-        for step in block.path:
-            row[_slot(step, PATH_SLOTS)] = 1
-        row[_slot(f"leaf {block.path[-1] if block.path else ''}", PATH_SLOTS)] = 1
+        marks = np.frombuffer(block.path.marks.to_bytes(PATH_SLOTS // 8, "little"), np.uint8)
+        row[:PATH_SLOTS] = np.unpackbits(marks, bitorder="little")
+        row[path_slot(f"leaf {block.path.last}")] = 1
         words = block.text.split(" ")
-        slots = np.fromiter((_slot(word, WORD_SLOTS) for word in words), np.int64, len(words))
+        slots = np.fromiter(map(_word_slot, words), np.int64, len(words))
         row[PATH_SLOTS:-3] = np.bincount(slots, minlength=WORD_SLOTS) / len(words)
         row[-3:] = np.log1p(len(words)) / 5, block.linked, 1
     return out
@@ -74,8 +74,8 @@ class BlockLabeller:
             self.p[f"{way}h"] = rng.normal(0, 0.2, (HIDDEN, 4 * HIDDEN))
         self.p = {k: v.astype(np.float32) for k, v in self.p.items()}
 
-    def _read(self, way, x, real):
-        """Hidden states of one direction, with what backpropagation needs."""
+    def _read(self, way, x, real, learning=False):
+        """Hidden states of one direction and, for learning, what backpropagation needs."""
         wh, steps = self.p[f"{way}h"], []
         given = x @ self.p[f"{way}x"]
         h = c = np.zeros((x.shape[1], HIDDEN), np.float32)
@@ -86,7 +86,8 @@ class BlockLabeller:
             g = np.tanh(gates[:, 3 * HIDDEN:])
             c_next = (f * c + i * g) * real[t]
             squashed = np.tanh(c_next)
-            steps.append((t, h, c, i, f, o, g, squashed))
+            if learning:
+                steps.append((t, h, c, i, f, o, g, squashed))
             h, c = o * squashed * real[t], c_next
             states[t] = h
         return states, steps
@@ -105,7 +106,7 @@ class BlockLabeller:
 
     def gradients(self, x, real, labels):
         """Loss and its gradients over one padded batch."""
-        ways = {w: self._read(w, x, real) for w in "fb"}
+        ways = {w: self._read(w, x, real, learning=True) for w in "fb"}
         both = np.concatenate([ways["f"][0], ways["b"][0]], 2)
         chance = _sigmoid(both @ self.p["out"] + self.p["bias"])
         loss = -float((real * np.log(np.where(labels > 0, chance, 1 - chance) + 1e-9)).sum() / real.sum())
@@ -154,10 +155,21 @@ class BlockLabeller:
         return out
 
 
+def _some_words(html: Column, most: int = 2_000) -> Column:
+    """Up to about ``most`` words of a page, evenly spread."""
+
+    @F.arrow_udf("array<string>")
+    def of(pages: pa.Array) -> pa.Array:
+        found = ([w for b in page_blocks(p.as_py()) for w in b.text.split(" ")] for p in pages)
+        return pa.array([words[::len(words) // most + 1] for words in found], pa.list_(pa.string()))
+
+    return of(html)
+
+
 def fit_labeller(pages: DataFrame, max_pages: int = 100, practice: int = 1200, seed: int = 1) -> BlockLabeller:
     """Fit on practice pages with the words of at most ``max_pages`` pages."""
     sample = pages.where("html IS NOT NULL").select("page_id", "html").orderBy(F.xxhash64("page_id"), "page_id", F.xxhash64("html"))
-    words = [w for r in sample.limit(max_pages).collect() for b in page_blocks(r["html"]) for w in b.text.split(" ")] or ["word"]
+    words = [w for r in sample.limit(max_pages).select(_some_words(F.col("html")).alias("words")).collect() for w in r["words"]] or ["word"]
     rng = random.Random(seed)
     made = [practice_page(rng, words) for _ in range(practice)]
     return BlockLabeller(seed).fit([(block_vectors([b for b, _ in p]), np.array([y for _, y in p])) for p in made])

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import random
 
-from spendlens.llm.page_blocks import Block
+from spendlens.llm.page_blocks import Block, Path
 
 #: Elements, with class words, that hold an article.
 ARTICLE = ["article", "main", "main article", "div.content", "div.main.content article", "div.post", "div.entry.content",
@@ -31,6 +31,10 @@ def _path(spec: str) -> tuple[str, ...]:
     return tuple(part if k == 0 else f".{part}" for element in spec.split() for k, part in enumerate(element.split(".")))
 
 
+def _block(text: str, path: tuple[str, ...], linked: float) -> Block:
+    return Block(text, Path().below(*path), linked)
+
+
 def _text(rng: random.Random, words: list[str], low: int, high: int) -> str:
     n = int(low * (high / low) ** rng.random())
     return " ".join(rng.choices(words, k=n))
@@ -43,19 +47,19 @@ def practice_page(rng: random.Random, words: list[str]) -> list[tuple[Block, int
     def furniture(spec, base):
         path, linked = base + _path(spec), rng.random() < 0.5
         if linked:
-            return [(Block(_text(rng, words, 1, 4), (*path, "ul", "li"), 1.0), 0) for _ in range(rng.randint(1, 8))]
+            return [(_block(_text(rng, words, 1, 4), (*path, "ul", "li"), 1.0), 0) for _ in range(rng.randint(1, 8))]
         leaf = rng.choice([(), ("p",), ("div",), ("span",), ("h3",)])
-        return [(Block(_text(rng, words, 2, 60), path + leaf, rng.choice([0.0, 0.0, 0.3])), 0) for _ in range(rng.randint(1, 3))]
+        return [(_block(_text(rng, words, 2, 60), path + leaf, rng.choice([0.0, 0.0, 0.3])), 0) for _ in range(rng.randint(1, 3))]
 
     def remarks(base):
         path = base + _path(rng.choice(COMMENTS))
-        return [(Block(_text(rng, words, 2, 60), (*path, rng.choice(["p", "div", "li"])), 0.0), 0) for _ in range(rng.randint(1, 5))]
+        return [(_block(_text(rng, words, 2, 60), (*path, rng.choice(["p", "div", "li"])), 0.0), 0) for _ in range(rng.randint(1, 5))]
 
     base = root + _path(rng.choice(ARTICLE))
-    article = [(Block(_text(rng, words, 2, 12), (*base, *rng.choice([(), ("header",)]), "h1"), 0.0), 1)] if rng.random() < 0.9 else []
+    article = [(_block(_text(rng, words, 2, 12), (*base, *rng.choice([(), ("header",)]), "h1"), 0.0), 1)] if rng.random() < 0.9 else []
     for _ in range(int(40 ** rng.random())):
         leaf = rng.choice([("p",)] * 8 + [("h2",), ("h3",), ("ul", "li"), ("blockquote",), ("blockquote", "p"), ("pre",), ("table", "tr", "td"), ("div",), ("figure", "figcaption")])
-        article.append((Block(_text(rng, words, 1, 150), base + leaf, 0.0 if rng.random() < 0.9 else 0.2), 1))
+        article.append((_block(_text(rng, words, 1, 150), base + leaf, 0.0 if rng.random() < 0.9 else 0.2), 1))
         if rng.random() < 0.05:
             article += furniture(rng.choice(FURNITURE), base)
     if rng.random() < 0.3:

@@ -1,4 +1,5 @@
 import random
+import time
 
 import numpy as np
 
@@ -59,4 +60,25 @@ def test_labels_of_new_layouts():
 
 
 def test_blocks_keep_what_is_visible():
-    assert [b.text for b in page_blocks("a<p>b<i>c</i> d</p>e<br>f<style>x{}</style>&#8364;")] == ["a", "bc d", "e f", "€"]
+    def texts(html):
+        return [b.text for b in page_blocks(html)]
+
+    # Made-up pages that leave out tags, or hold hidden elements and formulas within a line.
+    assert texts("<head><title>t</title><p>text") == texts("<html><head><title>t</title>text") == ["text"]
+    assert texts("<head><template><p>x</p></template><link><p>text") == ["text"]
+    for hidden in ("<script>x()</script>", "<button><b>x</b></button>", "<noscript><p>x</p><div>y</div></noscript>", "<svg><title>x</title></svg>"):
+        assert texts(f"<div><p>Hello {hidden}world</p>next</div>") == ["Hello world", "next"]
+    assert texts("<p>so <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> holds") == ["so x=2 holds"]
+    assert texts("<div>a<button>b</div>c<select><option>d<option>e</select></p>f") == ["a", "c", "f"]
+    assert [b.text for b in page_blocks("a<p>b<i>c</i> d</p>e<br>f<style>x{}</style>&#8364;")] == ["a", "bc d", "e f€"]
+
+
+def test_deep_pages_take_linear_time():
+    def seconds(depth):
+        html = "".join(f"<div class=c{chr(97 + k % 26)}{chr(97 + k // 26 % 26)}>" for k in range(depth)) + "<p>text</p>" * depth + "</div>" * depth
+        start = time.process_time()
+        assert len(block_vectors(page_blocks(html))) == depth
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(16_000) < 12 * max(seconds(4000), 0.02)
