@@ -156,7 +156,6 @@ def labelled_sample(labels: DataFrame, max_rows: int, key: str = "doc_id", label
 
 def learn_rules(
     sample: DataFrame,
-    max_rules: int = 8,
     max_literals: int = 3,
     steps: int = 24,
     min_precision: float = 0.9,
@@ -165,8 +164,9 @@ def learn_rules(
     """Learn rejecting rules from rows of (key, counts, good).
 
     ``steps`` thresholds are tried for each feature, at its quantiles.  A rule
-    is kept if at least ``min_precision`` of what it covers among the held-back
-    third is bad; learning stops at the first rule that falls short.
+    is kept if it covers ``min_covered`` or more of the held-back third and at least
+    ``min_precision`` of those are bad; learning stops at the first rule that falls
+    short, at the latest when the held-back rows are used up.
     """
     rows = sample.where(~base_failed(F.col("counts"))).select(
         "good", (F.pmod(F.xxhash64("key", F.lit(7)), F.lit(3)) > 0).alias("grow"), "counts"
@@ -178,16 +178,15 @@ def learn_rules(
     cuts = {n: sorted(set(found[n] or ())) for n in FEATURES}
 
     rules: list[Rule] = []
-    while len(rules) < max_rules:
+    while True:
         left = rows
         for rule in rules:
             left = left.where(~covers(rule, F.col("counts")))
         rule = _prune(left.where(~F.col("grow")), _grow(left.where("grow"), cuts, max_literals),
                       min_precision, min_covered)
         if not rule:
-            break
+            return rules
         rules.append(rule)
-    return rules
 
 
 def _grow(rows: DataFrame, cuts: dict, max_literals: int) -> Rule:
