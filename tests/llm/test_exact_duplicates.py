@@ -40,3 +40,11 @@ def test_dropping_copies_keeps_columns(spark):
     assert kept.columns == docs.columns
     assert sorted(r[0] for r in kept.collect()) == sorted(r[0] for r in brute([r for r in ROWS if r[0]]) if r[3])
     assert without_copies(docs.limit(0)).count() == 0
+
+
+def test_one_row_of_each_text_stays(spark):
+    # Made-up rows: repeated whole, one id with two texts, no id at all.
+    rows = [(1, "a"), (1, "a"), (1, "only here"), (2, "a"), (2, "b"), (None, "c"), (None, "c"), (None, "b"), (None, None), (4, None), (5, "z"), (5, "z")]
+    kept = without_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [(1, "a"), (1, "only here"), (2, "b"), (None, "c"), (4, None), (5, "z")], key=str)
