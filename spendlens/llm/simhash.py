@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from spendlens.config import materialize
+from spendlens.llm import kept_rows
 from spendlens.llm.components import connected_components
 
 SEED = 42
@@ -193,28 +194,41 @@ def near_links(values: DataFrame, max_bits: int, task_rows: int = 20_000) -> Dat
     return todo.groupBy(*pair).applyInArrow(link, "a long, b long")
 
 
-def near_duplicates(
-    documents: DataFrame, shingle: int = 3, max_bits: int = 2, id_column: str = "doc_id", text_column: str = "text"
-) -> DataFrame:
-    """One row per document: id, fingerprint, and the smallest id it is linked to, directly or not."""
+def _grouped(documents: DataFrame, shingle: int, max_bits: int, id_column: str, text_column: str) -> DataFrame:
+    """id, version and fingerprint of every document, with the first document of its group."""
+    text = F.col(text_column)
     hashed = materialize(
-        documents.select(F.col(id_column).alias("id"), fingerprints(F.col(text_column), shingle).alias("value")), "simhash"
+        documents.select(F.col(id_column).alias("id"), kept_rows.version(text).alias("version"), fingerprints(text, shingle).alias("value")),
+        "simhash",
     )
-    distinct = materialize(hashed.groupBy("value").agg(F.min("id").alias("first_id")), "simhash-values")
+    first = F.min(F.struct(F.col("id").isNull().alias("none"), "id", "version")).alias("first")
+    distinct = materialize(hashed.groupBy("value").agg(first), "simhash-values")
     groups = materialize(connected_components(near_links(distinct.select("value"), max_bits)), "simhash-groups")
     named = distinct.join(groups.withColumnRenamed("node", "value"), "value", "left")
     grouped = named.where("component IS NOT NULL")
-    names = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    labels = grouped.join(names, "component").select("value", "component_id").unionByName(
-        named.where("component IS NULL").select("value", F.col("first_id").alias("component_id"))
+    names = grouped.groupBy("component").agg(F.min("first").alias("first"))
+    labels = grouped.select("value", "component").join(names, "component").select("value", "first").unionByName(
+        named.where("component IS NULL").select("value", "first")
     )
-    return hashed.join(labels, "value").select(
-        F.col("id").alias(id_column), F.lower(F.lpad(F.hex("value"), 16, "0")).alias("fingerprint"), "component_id"
+    return hashed.join(labels, "value")
+
+
+def near_duplicates(
+    documents: DataFrame, shingle: int = 3, max_bits: int = 2, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """One row per document: id, fingerprint, and the smallest id it is linked to, directly or not."""
+    return _grouped(documents, shingle, max_bits, id_column, text_column).select(
+        F.col("id").alias(id_column), F.lower(F.lpad(F.hex("value"), 16, "0")).alias("fingerprint"),
+        F.col("first.id").alias("component_id"),
     )
 
 
-def one_of_each(documents: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
+def one_of_each(
+    documents: DataFrame, shingle: int = 3, max_bits: int = 2, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
     """The documents without near copies: of each group the one with the smallest id stays."""
-    groups = near_duplicates(documents, shingle, max_bits)
-    dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti")
+    grouped = _grouped(documents, shingle, max_bits, id_column, text_column)
+    kept = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("version") == F.col("first.version"))
+    verdicts = grouped.groupBy("id", "version").agg(F.count(F.lit(1)).alias("copies"), F.bool_or(kept).alias("kept"))
+    verdicts = materialize(verdicts.where("NOT kept OR copies > 1"), "near-copies")
+    return kept_rows.one_of_each(documents, verdicts, id_column, text_column)

@@ -79,5 +79,12 @@ def test_documents(spark):
     assert {r["doc_id"]: r["fingerprint"] for r in rows}[10] == f"{plain_fingerprint(texts[0]):016x}"
     kept = simhash.one_of_each(docs)
     assert kept.columns == docs.columns
-    assert sorted(r[0] or 0 for r in kept.collect()) == [0, 4, 5, 6, 8]
+    assert sorted(r[0] or 0 for r in kept.collect()) == [4, 5, 6, 8]  # the text without an id has a copy with one
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_one_row_of_each_group_stays(spark):
+    # Made-up rows: repeated whole, one id with two texts, no id at all.
+    rows = [(1, "a b c"), (1, "a b c"), (1, "only here of all"), (2, "A B C"), (None, "x y z"), (None, "X y z"), (3, "q"), (3, "q")]
+    kept = simhash.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r[0] or 0, r[1].lower()) for r in kept) == [(0, "x y z"), (1, "a b c"), (1, "only here of all"), (3, "q")]
