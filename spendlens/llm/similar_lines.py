@@ -13,9 +13,10 @@ line of equal or neighbouring length matches in three quarters are left out firs
 
 Defined results: documents are ordered by id, lines by number; a line counts as
 a repeat whether or not the earlier one is itself dropped.  Lines without a word
-always stay.  Lines of fewer than ``min_chars`` characters must be equal.  A null
-text has no lines to drop; rows with a null id come first; rows that repeat an
-id are one document.
+always stay.  Lines of any length may differ by the edit, so of several lines of
+one character only the first stays.  A null text has no lines to drop; rows with a
+null id come first; texts that share an id are documents of their own, in a fixed
+order; a row that is repeated whole is one document.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.config import materialize
+from spendlens.llm.kept_rows import version
 from spendlens.llm.text import without_white_space
 
 
@@ -95,15 +97,19 @@ def earlier_neighbours(lines: DataFrame) -> DataFrame:
     )
 
 
-def repeated_lines(documents: DataFrame, min_chars: int = 12) -> DataFrame:
-    """One row per document id: its lines and the numbers, from 0, of those to drop."""
-    text = documents.select("doc_id", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("number", "line"))
+def repeated_lines(documents: DataFrame) -> DataFrame:
+    """One row per document: its id, its number of lines and the numbers, from 0, of those to drop."""
+    return _repeated_lines(documents).drop("version")
+
+
+def _repeated_lines(documents: DataFrame) -> DataFrame:
+    document = ["doc_id", "version"]
+    documents = documents.select("doc_id", version(F.col("text")).alias("version"), "text")
+    text = documents.select(*document, F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("number", "line"))
     text = text.where(F.length(without_white_space(F.col("line"))) > 0)
-    place = F.struct("doc_id", "number").alias("place")
-    long = F.length("line") >= min_chars
+    place = F.struct(*document, "number").alias("place")
     found = materialize(
-        text.select("doc_id", "number", F.xxhash64("line").alias("hash"), F.when(long, _part_keys(F.col("line"))).alias("parts")),
-        "lines",
+        text.select(*document, "number", F.xxhash64("line").alias("hash"), _part_keys(F.col("line")).alias("parts")), "lines"
     )
     first = materialize(
         found.groupBy("hash").agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("n"), F.first("parts").alias("parts")),
@@ -118,21 +124,22 @@ def repeated_lines(documents: DataFrame, min_chars: int = 12) -> DataFrame:
     lines = materialize(lines.join(first.select("hash", "place"), "hash"), "close-texts")
 
     repeats = first.join(earlier_neighbours(lines), "hash", "left").where("n > 1 OR near IS NOT NULL")
-    earliest = F.least("place", "near").alias("earliest")
+    # Stored, so that Spark can split a line that very many documents hold when it joins them.
+    repeats = materialize(repeats.select("hash", F.least("place", "near").alias("earliest")), "repeated-lines")
     dropped = (
-        found.select("doc_id", "number", "hash").join(repeats.select("hash", earliest), "hash")
-        .where(F.struct("doc_id", "number") > F.col("earliest"))
-        .groupBy("doc_id").agg(F.array_sort(F.collect_set("number")).alias("dropped"))
+        found.select(*document, "number", "hash").join(repeats, "hash").where(F.struct(*document, "number") > F.col("earliest"))
+        .groupBy(*document).agg(F.array_sort(F.collect_set("number")).alias("dropped"))
     )
-    counted = documents.groupBy("doc_id").agg(F.max(F.size(F.split(F.coalesce("text", F.lit("")), "\n"))).alias("n_lines"))
-    return counted.join(dropped, counted["doc_id"].eqNullSafe(dropped["doc_id"]), "left").select(
-        counted["doc_id"], "n_lines", F.coalesce("dropped", F.array().cast("array<int>")).alias("dropped"))
+    counted = documents.groupBy(*document).agg(F.max(F.size(F.split(F.coalesce("text", F.lit("")), "\n"))).alias("n_lines"))
+    same = counted["doc_id"].eqNullSafe(dropped["doc_id"]) & (counted["version"] == dropped["version"])
+    return counted.join(dropped, same, "left").select(
+        *[counted[c] for c in document], "n_lines", F.coalesce("dropped", F.array().cast("array<int>")).alias("dropped"))
 
 
-def without_repeated_lines(documents: DataFrame, min_chars: int = 12) -> DataFrame:
+def without_repeated_lines(documents: DataFrame) -> DataFrame:
     """The documents with all their columns, their texts without the repeated lines."""
-    found = repeated_lines(documents, min_chars).select(F.col("doc_id").alias("_id"), F.col("dropped").alias("_dropped"))
-    rows = documents.select(F.struct("*").alias("_document"), F.col("doc_id").alias("_key"))
+    found = _repeated_lines(documents).select(F.struct("doc_id", "version").alias("_id"), F.col("dropped").alias("_dropped"))
+    rows = documents.select(F.struct("*").alias("_document"), F.struct("doc_id", version(F.col("text")).alias("version")).alias("_key"))
     left = F.filter(F.split("_document.text", "\n"), lambda line, k: ~F.array_contains("_dropped", k))
     return (
         rows.join(found, F.col("_key").eqNullSafe(F.col("_id")))
