@@ -73,10 +73,14 @@ def _full_hashes(documents: DataFrame, id_column: str, text_column: str, digests
 
 
 def _groups(hashed: DataFrame) -> DataFrame:
-    """text_sha256, group_size and the row that stays, for texts that stand there more than once."""
+    """text_sha256, group_size and the row that stays, for texts that stand there more than once.
+
+    Stored, so that the copies of a very common text can be joined in several tasks.
+    """
     order = F.struct((-F.col("n_chars")).alias("n"), F.col("id").isNull().alias("none"), "id", "version")
-    return hashed.where("candidate").groupBy("text_sha256").agg(
-        F.count(F.lit(1)).alias("group_size"), F.min(order).alias("keep")).where("group_size > 1")
+    groups = hashed.where("candidate").groupBy("text_sha256").agg(
+        F.count(F.lit(1)).alias("group_size"), F.min(order).alias("keep"))
+    return materialize(groups.where("group_size > 1"), "copy-groups")
 
 
 def exact_duplicates(
