@@ -139,9 +139,13 @@ def repeated_pieces(texts: DataFrame, k: int, group: int, table: np.ndarray) ->
 
 
 def sources(found: DataFrame) -> DataFrame:
-    """(piece, parts): for every distinct piece, runs of edges with the source where each run first occurs."""
+    """(piece, parts): for every distinct piece, runs of edges with the source where each run first occurs.
+
+    Edges that occur only once in all texts are left out.
+    """
     place = F.struct("id", "version", "start", "edges").alias("place")
-    distinct = materialize(found.groupBy("anchor", F.xxhash64("edges").alias("piece")).agg(F.min(place).alias("place")), "path-pieces")
+    distinct = materialize(found.groupBy("anchor", F.xxhash64("edges").alias("piece")).agg(
+        F.min(place).alias("place"), F.count(F.lit(1)).alias("copies")), "path-pieces")
     branches = distinct.groupBy("anchor").agg(F.min("piece").alias("a"), F.max("piece").alias("b")).where("a != b").select("anchor")
 
     def part(offset, n, source):
@@ -150,12 +154,13 @@ def sources(found: DataFrame) -> DataFrame:
     def source(start):
         return F.struct(F.col("place.id").alias("id"), F.col("place.version").alias("version"), start.alias("start"))
 
-    whole = distinct.join(branches, "anchor", "left_anti").select(
+    whole = distinct.where("copies > 1").join(branches, "anchor", "left_anti").select(
         "piece", F.array(part(F.lit(0), F.size("place.edges"), source(F.col("place.start")))).alias("parts"))
-    edges = distinct.join(branches, "anchor", "left_semi").select("piece", "place", F.posexplode("place.edges").alias("offset", "edge"))
-    edges = edges.select("piece", "offset", "edge", source(F.col("place.start") + F.col("offset")).alias("source"))
+    edges = distinct.join(branches, "anchor", "left_semi").select("piece", "copies", "place", F.posexplode("place.edges").alias("offset", "edge"))
+    edges = edges.select("piece", "copies", "offset", "edge", source(F.col("place.start") + F.col("offset")).alias("source"))
     # Stored, so that Spark can split an edge that very many pieces share when it joins them.
-    first = materialize(edges.groupBy("edge").agg(F.min("source").alias("source")), "edge-sources")
+    first = edges.groupBy("edge").agg(F.min("source").alias("source"), F.sum("copies").alias("n")).where("n > 1")
+    first = materialize(first.select("edge", "source"), "edge-sources")
     opened = edges.select("piece", "offset", "edge").join(first, "edge")
     opened = opened.groupBy("piece").agg(F.collect_list(part(F.col("offset"), F.lit(1), F.col("source"))).alias("parts"))
     known = materialize(whole.unionByName(opened), "path-sources")
