@@ -27,7 +27,10 @@ from pyspark.sql import functions as F
 from spendlens.config import materialize
 
 #: How Spark names the types of JSON values.
-TYPES = {"integer": "^BIGINT$", "number": "^(BIGINT|DOUBLE|DECIMAL.*)$", "string": "^STRING$", "boolean": "^BOOLEAN$"}
+TYPES = {
+    "integer": "^(BIGINT|DOUBLE|DECIMAL.*)$", "number": "^(BIGINT|DOUBLE|DECIMAL.*)$", "string": "^STRING$", "boolean": "^BOOLEAN$",
+    "array": "^ARRAY<", "object": "^OBJECT<",
+}
 KEY = ["conv_id", "call_id"]
 #: {tool: {argument: (type, required)}}
 Schemas = Mapping[str, Mapping[str, tuple[str, bool]]]
@@ -41,8 +44,11 @@ def fits_schema(tool: Column, arguments: Column, schemas: Schemas) -> Column:
         names = F.json_object_keys(arguments)
         checks = [F.coalesce(F.size(F.array_except(names, F.array(*map(F.lit, schema)))) == 0, F.lit(False))]
         for name, (kind, required) in schema.items():
-            found = F.schema_of_variant(F.try_variant_get(value, f"$.{name}", "variant"))
-            checks.append(F.coalesce(found.rlike(TYPES[kind]), F.lit(not required)))
+            path = f"$['{name}']" if "'" not in name else f'$["{name}"]'
+            fit = F.schema_of_variant(F.try_variant_get(value, path, "variant")).rlike(TYPES[kind])
+            if kind == "integer":  # 1.0 is one too
+                fit = fit & (F.try_variant_get(value, path, "double") % 1 == 0)
+            checks.append(F.coalesce(fit, F.lit(not required)))
         return reduce(lambda a, b: a & b, checks)
 
     out = F.when(value.isNull() | tool.isNull(), False)

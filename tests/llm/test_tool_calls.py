@@ -1,6 +1,8 @@
 import json
 
-from spendlens.llm.tool_calls import link_tool_calls
+from pyspark.sql import functions as F
+
+from spendlens.llm.tool_calls import fits_schema, link_tool_calls
 
 SCHEMAS = {"add": {"a": ("number", True), "b": ("integer", False)}}
 # Made-up tool calls for the test.
@@ -28,3 +30,15 @@ def test_links_steps_and_statuses(spark):
     assert rows[1, "z"]["message"] == '{"arguments":{"a":1.5,"b":2},"id":"z","name":"add","result":"3.5"}'
     assert json.loads(rows[1, "x"]["message"])["result"] == 'é "q"'
     assert link_tool_calls(calls.limit(0), results.limit(0), SCHEMAS).count() == 0
+
+
+def test_arguments_of_every_type(spark):
+    schema = {"t": {"x.y": ("integer", True), "it's": ("string", False), "list": ("array", False), "map": ("object", False)}}
+    # Made-up arguments, and whether they suit the tool.
+    cases = {
+        '{"x.y":1}': True, '{"x.y":1.0}': True, '{"x.y":1e2}': True, '{"x.y":1.5}': False, '{"x.y":"1"}': False, '{"x":{"y":1}}': False,
+        '{"x.y":1,"it\'s":"a"}': True, '{"x.y":1,"it\'s":2}': False, '{"x.y":1,"list":[1,"a"]}': True, '{"x.y":1,"list":[]}': True,
+        '{"x.y":1,"list":{}}': False, '{"x.y":1,"map":{"a":[1]}}': True, '{"x.y":1,"map":{}}': True, '{"x.y":1,"map":[1]}': False,
+    }
+    rows = spark.createDataFrame([("t", a) for a in cases], "tool string, arguments string")
+    assert {r[0]: r[1] for r in rows.select("arguments", fits_schema(F.col("tool"), F.col("arguments"), schema)).collect()} == cases
