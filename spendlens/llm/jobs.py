@@ -48,7 +48,7 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_dir(spark, "warc")
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     whole = warc.write_archives(table(spark, data_dir, "pages"), f"{folder}/whole", date)
-    return warc.read_records(warc.normalise(whole, f"{folder}/records"))
+    return warc.page_records(warc.read_records(warc.normalise(whole, f"{folder}/records")))
 
 
 def line_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,11 @@ Files are written straight to shared storage under names no other attempt uses;
 a lost task leaves an unlisted file behind and never a half-listed one.  The
 folder may be any that ``pyarrow.fs`` can open.
 
+Archives of other writers can be normalised and read too, whatever their record
+types, ids and headers, be they one gzip stream, many members or not compressed.  A
+record's payload is what follows the HTTP headers, as it was sent; of records that
+hold no HTTP message it is the whole block.
+
 Defined results: a null page is an empty payload; of equal payloads the page
 with the smallest id is stored and the others refer to it; pages without an id
 are stored as responses of their own, and a null address is left out.
@@ -17,12 +22,13 @@ are stored as responses of their own, and a null address is left out.
 from __future__ import annotations
 
 import gzip
+import re
 import uuid
 import zlib
 from base64 import b32encode
 from collections.abc import Iterator
 from hashlib import sha1
-from io import BytesIO
+from io import BufferedReader, BytesIO
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -73,9 +79,13 @@ def split_records(stream) -> Iterator[tuple[dict[str, str], bytes, bytes]]:
             raise ValueError(f"not a WARC record: {line[:40]!r}")
         raw, fields = [line], {}
         while (line := stream.readline()).strip():
-            name, _, value = line.decode("utf-8", "replace").partition(":")
-            fields[name.strip().lower()] = value.strip()
             raw.append(line)
+            text = line.decode("utf-8", "replace")
+            if text[0] in " \t":  # the last field goes on
+                fields[name] += " " + text.strip()
+                continue
+            name, _, value = text.partition(":")
+            fields[name := name.strip().lower()] = value.strip()
         block = stream.read(length := int(fields["content-length"]))
         if len(block) < length:
             raise EOFError("the archive ends inside a record")
@@ -95,6 +105,13 @@ def _open(path: str):
     return files.open_input_file(local)
 
 
+def _inflated(file):
+    """An archive's records as one stream."""
+    packed = file.read(2) == b"\x1f\x8b"
+    file.seek(0)
+    return gzip.GzipFile(fileobj=file) if packed else BufferedReader(file)
+
+
 def write_archives(pages: DataFrame, folder: str, date: str) -> DataFrame:
     """Write every page to archives under ``folder``, each one gzip stream; returns their paths."""
     read = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn("sha", F.sha1("html"))
@@ -135,12 +152,12 @@ def normalise(archives: DataFrame, folder: str) -> DataFrame:
                 path, out = _create(folder, ".warc.gz")
                 listed, index = _create(folder, ".offsets")
                 at = 0
-                with _open(source) as file, gzip.GzipFile(fileobj=file) as stream, out, index:
+                with _open(source) as file, _inflated(file) as stream, out, index:
                     for fields, _, raw in split_records(stream):
                         member = zlib.compressobj(LEVEL, zlib.DEFLATED, 31)
                         packed = member.compress(raw) + member.flush()
                         out.write(packed)
-                        index.write(f"{at} {len(packed)} {fields['warc-record-id']}\n".encode())
+                        index.write(f"{at} {len(packed)} {fields.get('warc-record-id', '')}\n".encode())
                         at += len(packed)
                 yield pa.RecordBatch.from_pydict({"archive": [path], "offsets": [listed]})
 
@@ -148,13 +165,13 @@ def normalise(archives: DataFrame, folder: str) -> DataFrame:
     return materialize(spread.mapInArrow(rewrite, "archive string, offsets string"), "normalised")
 
 
-def _page_id(urn: str | None) -> int | None:
-    number = (urn or "").removeprefix("<urn:page:").removesuffix(">")
-    return int(number) if number else None
-
-
 def read_records(normalised: DataFrame) -> DataFrame:
-    """One row per record of normalised archives, each fetched by its offset."""
+    """One row per record of normalised archives, each fetched by its offset.
+
+    ``record_id`` and ``refers_to`` are the ids that the archive gives.  The digest is the
+    payload's own; ``intact`` says whether it is the one that the record states, and is null if
+    that isn't a SHA-1.  Size and digest of a revisit are those stated of the payload it left out.
+    """
 
     def read(batches):
         for batch in batches:
@@ -168,23 +185,42 @@ def read_records(normalised: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(rows, ROW)
 
     spread = normalised.repartition(max(1, normalised.count()))
-    return spread.mapInArrow(
-        read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string"
-    )
+    return spread.mapInArrow(read, "record_id string, record_type string, url string, payload_bytes long, payload_digest string, "
+                                   "intact boolean, refers_to string")
+
+
+def page_records(records: DataFrame) -> DataFrame:
+    """The records that ``write_archives`` made of pages, with page ids for record ids."""
+    number = r"^<urn:page:(-?[0-9]*)>$"
+    return records.where(F.col("record_id").rlike(number)).select(
+        F.regexp_extract("record_id", number, 1).try_cast("long").alias("page_id"),
+        "payload_bytes", "payload_digest", "record_type", F.regexp_extract("refers_to", number, 1).try_cast("long").alias("refers_to"),
+        "url", "intact")
+
+
+ROW = pa.schema([("record_id", pa.string()), ("record_type", pa.string()), ("url", pa.string()), ("payload_bytes", pa.int64()),
+                 ("payload_digest", pa.string()), ("intact", pa.bool_()), ("refers_to", pa.string())])
 
 
-ROW = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
-                 ("record_type", pa.string()), ("refers_to", pa.int64()), ("url", pa.string())])
+def _stated_digest(fields: dict[str, str]) -> str | None:
+    """The payload's SHA-1 in base32, which some writers give in hexadecimal."""
+    kind, _, digest = fields.get("warc-payload-digest", "").partition(":")
+    if kind.lower() != "sha1":
+        return None
+    return b32encode(bytes.fromhex(digest)).decode() if re.fullmatch("[0-9A-Fa-f]{40}", digest) else digest.upper()
 
 
 def _row(record: bytes) -> dict:
     fields, block, _ = next(split_records(BytesIO(record)))
-    http, _, payload = block.partition(b"\r\n\r\n")
-    digest, length = fields["warc-payload-digest"].removeprefix("sha1:"), int(http.rpartition(b":")[2])
-    if fields["warc-type"] == "response" and (len(payload), payload_digest(payload)) != (length, digest):
-        raise ValueError(f"damaged payload in {fields['warc-record-id']}")
+    kind, stated, payload, length = fields.get("warc-type"), _stated_digest(fields), block, None
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        head, _, payload = block.partition(b"\r\n\r\n")
+        length = re.search(rb"(?im)^content-length:[ \t]*([0-9]{1,18})[ \t]*\r?$", head)
+    own = payload_digest(payload)
+    left_out = kind == "revisit"
     return {
-        "page_id": _page_id(fields["warc-record-id"]), "payload_bytes": length, "payload_digest": digest,
-        "record_type": fields["warc-type"], "refers_to": _page_id(fields.get("warc-refers-to")),
-        "url": fields.get("warc-target-uri"),
+        "record_id": fields.get("warc-record-id"), "record_type": kind, "url": fields.get("warc-target-uri"),
+        "payload_bytes": (int(length[1]) if length else None) if left_out else len(payload),
+        "payload_digest": stated if left_out else own, "intact": None if left_out or stated is None else own == stated,
+        "refers_to": fields.get("warc-refers-to"),
     }
