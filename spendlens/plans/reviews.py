@@ -7,10 +7,12 @@ did a unit's spending change.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.config import run_dir
-from spendlens.operators import activity, reconcile, sequences, shifts, spans
+from spendlens.operators import activity, forecast, reconcile, sequences, shifts, spans
 from spendlens.operators import warehouse as wh
 from spendlens.plans.dashboard import ledger
 from spendlens.plans.warehouse import star_join_ledger, warehouse_ledger_extract
@@ -70,3 +72,8 @@ def vendor_span_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 def vendor_payment_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendors that units tend to pay in a certain order within a week."""
     return sequences.frequent_sequences(sequences.unit_weeks(ledger(spark, data_dir)), min_support=0.05)
+
+
+def spend_forecast(spark: SparkSession, data_dir: str, month: date = date(2025, 11, 1)) -> DataFrame:
+    """What each unit can expect to spend on every day of a month, from the payments before it."""
+    return forecast.spend_forecast(ledger(spark, data_dir), month)
