@@ -1,5 +1,10 @@
+import math
 import os
+import random
 import zlib
+from collections import defaultdict
+
+import pytest
 
 from spendlens.llm import quality_classifier as q
 
@@ -27,3 +32,30 @@ def test_odd_rows(spark):
     rows = q.classify(docs, some).collect()
     assert len(rows) == 5 and rows[0]["score"] == rows[1]["score"]
     assert q.classify(docs.limit(0), some).count() == 0
+
+
+def test_updates_match_a_plain_version():
+    """Weights learned slot by slot, as the published update rule states it."""
+    rng, model = random.Random(3), q.Ftrl(alpha=0.3, beta=0.7, l1=0.05, l2=0.01)
+    z, n = defaultdict(float), defaultdict(float)
+
+    def weight(i):
+        if abs(z[i]) <= 0.05:
+            return 0.0
+        return -(z[i] - math.copysign(0.05, z[i])) / ((0.7 + math.sqrt(n[i])) / 0.3 + 0.01)
+
+    texts = [" ".join(rng.choices("abcdefgh", k=rng.randint(0, 12))) for _ in range(80)]
+    for text in texts:
+        label = int("a" in text)
+        slots, values = q.features(text)
+        x = dict(zip(slots.tolist(), values.tolist()))
+        w = {i: weight(i) for i in x}
+        miss = 1 / (1 + math.exp(-sum(w[i] * v for i, v in x.items()))) - label
+        for i, v in x.items():
+            g = miss * v
+            z[i] += g - (math.sqrt(n[i] + g * g) - math.sqrt(n[i])) / 0.3 * w[i]
+            n[i] += g * g
+        model.learn(slots, values, label)
+    used = sorted(z)
+    assert model.weights(used).tolist() == pytest.approx([weight(i) for i in used])
+    assert any(weight(i) for i in used) and not all(weight(i) for i in used)
