@@ -3,6 +3,12 @@
 Each stage takes (spark, docs, data_dir) and returns the documents it keeps;
 ``run`` stores every stage's result in the shared work folder before the next
 one reads it, so that a stage is never computed twice.
+
+Documents without text or with too few words are rejected by the first stage; later
+stages, used alone, treat a null text as empty: of all empty texts one stays, and it
+has no tokens.  A row that stands twice counts as a copy; ids may be null or repeat.
+Further columns pass through whatever their names, except that the last stage returns
+only its own.  An empty table gives an empty table.
 """
 
 from __future__ import annotations
