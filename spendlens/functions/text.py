@@ -11,10 +11,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Java regular expressions; (?U) makes \s, \d and \w follow Unicode rules.
-_EDGE_WS = r"(?U)^\s+|\s+$"
+_LEADING_WS = r"(?U)^\s+"
+_TRAILING_WS = r"(?U)\s+$"
 _WS_RUN = r"(?U)\s+"
 _LETTER_RUNS = r"(\p{L}+|\P{L}+)"
 _PUNCT = r"[-_/()]"
+# Listed one by one, characters are looked up in a table; ranges are compared in turn.
+_PLAIN = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_NOT_PLAIN = f"[^ 0123456789{_PLAIN}]"
+_LETTER_AFTER_DIGIT = f"[0123456789][{_PLAIN}]"
 
 # Unit spellings folded onto the three named units (whole-value replacement,
 # applied after trimming and upper-casing).
@@ -42,7 +47,8 @@ def _col(c) -> Column:
 
 def strip(c) -> Column:
     """Remove leading and trailing Unicode white space (tabs, no-break spaces)."""
-    return F.regexp_replace(_col(c), _EDGE_WS, "")
+    # Two plain patterns are much faster than one with an alternative.
+    return F.regexp_replace(F.regexp_replace(_col(c), _LEADING_WS, ""), _TRAILING_WS, "")
 
 
 def collapse_spaces(c) -> Column:
@@ -55,9 +61,11 @@ def title_case(c) -> Column:
 
     Spark's ``initcap`` only splits on spaces (``o'neil`` stays ``O'neil``);
     splitting on letter runs gives ``O'Neil`` and ``3M`` like the usual
-    Python title case.
+    Python title case.  Most names have letters only after spaces; there
+    ``initcap`` does the same and is many times faster.
     """
-    runs = F.regexp_extract_all(_col(c), F.lit(_LETTER_RUNS), 1)
+    text = _col(c)
+    runs = F.regexp_extract_all(text, F.lit(_LETTER_RUNS), 1)
     cased = F.transform(
         runs,
         lambda r: F.when(
@@ -65,7 +73,7 @@ def title_case(c) -> Column:
             F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 2**31 - 1))),
         ).otherwise(r),
     )
-    return F.array_join(cased, "")
+    return F.when(text.rlike(_NOT_PLAIN) | text.rlike(_LETTER_AFTER_DIGIT), F.array_join(cased, "")).otherwise(F.initcap(text))
 
 
 def upper_trim(c) -> Column:

@@ -3,7 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from spendlens.functions.text import title_case
+from spendlens.operators import aliases, ledger, reconcile, resent
 from spendlens.plans import audit, dashboard, mining, network, warehouse
 
 JOBS = [
@@ -68,3 +71,10 @@ def test_windows_are_partitioned(spark, small_dir, key):
     assert windows
     for line in windows:
         assert _partitioned(line), line
+
+
+def test_plain_names_are_cased_without_splitting(spark):
+    names = {"milk depot 12": "Milk Depot 12", "o'neil": "O'Neil", "3m foods": "3M Foods", "CAFÉ été": "Café Été", "": ""}
+    cased = spark.createDataFrame([(n,) for n in names], "n string").repartition(2).select("n", title_case("n"))
+    assert dict(map(tuple, cased.collect())) == names
+    assert "initcap" in _plan(cased)
