@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendlens.config import materialize
 from spendlens.functions.text import canonical_unit, canonical_vendor, strip, upper_trim
 
 PAYMENT = ("day", "vendor", "unit", "amount")
@@ -17,11 +18,15 @@ PAYMENT = ("day", "vendor", "unit", "amount")
 def comparable(rows: DataFrame, aliases: DataFrame, vendor: str = "vendor") -> DataFrame:
     """``rows`` with the vendor in its comparable form: unit codes and known typos gone, aliases applied.
 
-    The form may be empty, where a name was nothing but a unit code.
+    The form may be empty, where a name was nothing but a unit code.  Payments are many
+    and names are few, so each distinct name is cleaned once and the forms are stored.
     """
-    names = aliases.select(F.col("alias").alias("__vendor"), F.col("canonical_name").alias("__name"))
-    cleaned = rows.withColumn("__vendor", canonical_vendor(upper_trim(vendor))).join(names, "__vendor", "left")
-    return cleaned.withColumn(vendor, canonical_vendor(F.coalesce("__name", "__vendor"))).drop("__vendor", "__name")
+    known = aliases.select(F.col("alias").alias("__cleaned"), F.col("canonical_name").alias("__name"))
+    names = rows.select(vendor).distinct().withColumn("__cleaned", canonical_vendor(upper_trim(vendor)))
+    forms = names.join(known, "__cleaned", "left").select(
+        vendor, canonical_vendor(F.coalesce("__name", "__cleaned")).alias("__form"))
+    named = rows.join(materialize(forms, "vendor-forms"), vendor, "left")
+    return named.withColumn(vendor, F.col("__form")).select(*rows.columns)
 
 
 def ledger_payments(ledger: DataFrame, aliases: DataFrame) -> DataFrame:

@@ -73,6 +73,14 @@ def test_windows_are_partitioned(spark, small_dir, key):
         assert _partitioned(line), line
 
 
+def test_names_are_cleaned_apart_from_payments(spark):
+    rows = spark.createDataFrame([("Milk (CDH-1)", 1), ("MILK", 2), (None, 3)], "vendor string, n int")
+    known = spark.createDataFrame([("Milk", "Dairy")], "alias string, canonical_name string")
+    named = reconcile.comparable(rows, known)
+    assert sorted(named.collect(), key=lambda r: r.n) == [("Dairy", 1), ("Dairy", 2), (None, 3)]
+    assert "regexp_replace" not in _plan(named)
+
+
 def test_plain_names_are_cased_without_splitting(spark):
     names = {"milk depot 12": "Milk Depot 12", "o'neil": "O'Neil", "3m foods": "3M Foods", "CAFÉ été": "Café Été", "": ""}
     cased = spark.createDataFrame([(n,) for n in names], "n string").repartition(2).select("n", title_case("n"))
