@@ -15,8 +15,9 @@ NUMBER_PATTERN = r"(?U)^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*$"
 
 # Year-month-day with one- or two-digit month and day, optionally followed by
 # a clock time after a space or a 'T', with surrounding white space allowed.
-ISO_DATE_PATTERN = r"(?U)^\s*(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?\s*$"
-_YMD = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+ISO_DATE_PATTERN = (
+    r"(?U)^\s*([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?\s*$"
+)
 _BLANK = r"(?U)^\s*$"
 
 
@@ -32,18 +33,16 @@ def parse_amount(text: Column, precision: int = 18, scale: int = 2) -> Column:
     goes straight to decimal (never through a double), so ``12d`` or ``NaN``
     cannot sneak through and the rounding happens exactly once.
     """
-    number = F.regexp_extract(text, NUMBER_PATTERN, 1)
-    return F.when(number != "", number.try_cast(f"decimal({precision},{scale})"))
+    return F.regexp_extract(text, NUMBER_PATTERN, 1).try_cast(f"decimal({precision},{scale})")
 
 
 def parse_iso_date(text: Column) -> Column:
     """Text to a date: ``yyyy-m-d`` (optionally with a time); null when not a real date.
 
-    One regular-expression pass reduces a valid text to ``y-m-d``; the
-    strict date parser then rejects impossible dates such as 2025-09-31.
+    One regular-expression pass reduces a valid text to ``y-m-d`` and any other
+    to nothing; the cast then rejects impossible dates such as 2025-09-31.
     """
-    ymd = F.regexp_replace(text, ISO_DATE_PATTERN, "$1-$2-$3")
-    return F.when(ymd.rlike(_YMD), F.try_to_date(ymd, "yyyy-M-d"))
+    return F.regexp_extract(text, ISO_DATE_PATTERN, 1).try_cast("date")
 
 
 def parse_date(text: Column, formats=()) -> Column:

@@ -78,7 +78,8 @@ def clean_ledger(
     raw = resolve_columns(raw)
     extras = [c for c in raw.columns if c not in RAW_COLUMNS]
     parsed = _parsed(raw, amount_type, date_formats)
-    kept = parsed.where(_reason(F.col("date"), F.col("__amount"), F.col("__day")).isNull())
+    # The lines without a reason for rejection; asked this way, each value is parsed once.
+    kept = parsed.where((F.col("__amount") > 0) & F.col("__day").isNotNull() & ~is_blank(F.col("date")))
     vendor = fill_vendor(F.col("vendor"))
     return kept.select(
         F.col("__day").alias("day"),

@@ -81,6 +81,16 @@ def test_names_are_cleaned_apart_from_payments(spark):
     assert "regexp_replace" not in _plan(named)
 
 
+def test_values_are_parsed_once_to_choose_lines(spark):
+    raw = spark.createDataFrame([(" 2025-08-01", "5", "Milk", "CDH-1"), ("2025-08-32", "5", "Milk", "CDH-1"), (None, "5", "Milk", "CDH-1"),
+                                 ("2025-08-01", "-5", "Milk", "CDH-1"), ("2025-08-01", "x", "Milk", "CDH-1")],
+                                "date string, amount string, vendor string, classes string")
+    clean = ledger.clean_ledger(raw).select("unit")
+    assert clean.count() == 1
+    # One pattern for the amount and one for the date.
+    assert len(re.findall(r"regexp_(?:extract|replace)\((?:amount|date)#", _plan(clean))) == 2
+
+
 def test_plain_names_are_cased_without_splitting(spark):
     names = {"milk depot 12": "Milk Depot 12", "o'neil": "O'Neil", "3m foods": "3M Foods", "CAFÉ été": "Café Été", "": ""}
     cased = spark.createDataFrame([(n,) for n in names], "n string").repartition(2).select("n", title_case("n"))
