@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.config import materialize
 from spendlens.functions.text import canonical_vendor, normalize_vendor
 
 _LETTERS = r"^\p{L}+$"
@@ -30,9 +31,10 @@ def alias_candidates(ledger: DataFrame, vendors: DataFrame, aliases: DataFrame)
         .agg(F.min_by("vendor_name", "vendor_id").alias("canonical_name"))
         .join(known, F.col("target") == F.col("alias"), "left_anti")
     )
+    # Stored, so that the ledger is read once and keys are made for each spelling, not for each payment.
+    counted = materialize(ledger.groupBy("vendor_clean").agg(F.count(F.lit(1)).alias("payments")), "spellings")
     spellings = (
-        ledger.groupBy("vendor_clean").agg(F.count(F.lit(1)).alias("payments"))
-        .withColumn("key", canonical_vendor("vendor_clean")).where("key != ''")
+        counted.withColumn("key", canonical_vendor("vendor_clean")).where("key != ''")
         .join(known, F.col("vendor_clean") == F.col("alias"), "left_anti")
     )
     same = spellings.join(targets, F.col("key") == F.col("target")).where(

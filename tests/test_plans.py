@@ -91,6 +91,15 @@ def test_values_are_parsed_once_to_choose_lines(spark):
     assert len(re.findall(r"regexp_(?:extract|replace)\((?:amount|date)#", _plan(clean))) == 2
 
 
+def test_spellings_are_counted_before_their_keys_are_made(spark):
+    payments = spark.range(7).select(F.lit("Milk Depott").alias("vendor_clean"))
+    vendors = spark.createDataFrame([(1, "Milk Depot")], "vendor_id long, vendor_name string")
+    known = spark.createDataFrame([], "alias string, canonical_name string")
+    found = aliases.alias_candidates(payments, vendors, known)
+    assert "Range (0, 7" not in _plan(found)
+    assert found.collect() == [("Milk Depott", "Milk Depot", 7)]
+
+
 def test_plain_names_are_cased_without_splitting(spark):
     names = {"milk depot 12": "Milk Depot 12", "o'neil": "O'Neil", "3m foods": "3M Foods", "CAFÉ été": "Café Été", "": ""}
     cased = spark.createDataFrame([(n,) for n in names], "n string").repartition(2).select("n", title_case("n"))
