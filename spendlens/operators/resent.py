@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendlens.config import discard, materialize
+
 LINE = ("date", "amount", "vendor", "classes", "bill_no", "remarks")
 
 
@@ -52,19 +54,22 @@ def first_arrivals(lines: DataFrame, earlier: list[DataFrame], days: int) -> tup
     ``lines`` themselves or those of the tables ``earlier``, whether or not that one was a
     repeat itself.  Equal lines of one sheet don't repeat each other.  Only the arrival
     right before matters, so a sheet counts once for a line, however often it holds it.
+    The arrivals and the repeats among them are stored, as several readers need them.
     """
-    line = F.sha2(F.to_json(F.struct(*CLEANED_LINE)), 256).alias("line")
+    line = F.unhex(F.sha2(F.to_json(F.struct(*CLEANED_LINE)), 256)).alias("line")
     arrival = ["line", "uploaded_at", "upload_id"]
 
     def arrivals(rows: DataFrame, new: bool) -> DataFrame:
         return rows.select(line, "uploaded_at", "upload_id").distinct().withColumn("new", F.lit(new))
 
-    now = arrivals(lines, True)
+    now = materialize(arrivals(lines, True), "arrivals")
     known = [arrivals(rows, False).join(now, "line", "left_semi") for rows in earlier]
     before = F.lag("uploaded_at").over(Window.partitionBy("line").orderBy("uploaded_at", "upload_id"))
-    again = (
+    again = materialize(
         reduce(DataFrame.unionByName, known, now).withColumn("before", before)
-        .where(F.col("new") & (F.col("before") >= F.col("uploaded_at") - F.make_dt_interval(F.lit(days)))).select(*arrival)
+        .where(F.col("new") & (F.col("before") >= F.col("uploaded_at") - F.make_dt_interval(F.lit(days)))).select(*arrival),
+        "repeats",
     )
+    discard(now)
     keyed = lines.withColumn("line", line)
     return keyed.join(again, arrival, "left_anti").drop("line"), keyed.join(again, arrival, "left_semi").drop("line")

@@ -105,3 +105,12 @@ def test_plain_names_are_cased_without_splitting(spark):
     cased = spark.createDataFrame([(n,) for n in names], "n string").repartition(2).select("n", title_case("n"))
     assert dict(map(tuple, cased.collect())) == names
     assert "initcap" in _plan(cased)
+
+
+def test_repeats_are_found_once_for_both_tables(spark):
+    lines = spark.createDataFrame([(k, f"2025-08-0{k}", "Milk") for k in (1, 2)], "upload_id long, at string, vendor string").select(
+        "upload_id", F.to_timestamp("at").alias("uploaded_at"), F.lit(None).cast("date").alias("day"), "vendor",
+        F.lit("CDH-1").alias("unit"), F.lit(5).alias("amount"), F.lit("b").alias("bill_no"))
+    kept, repeats = resent.first_arrivals(lines, [], 30)
+    assert [r.upload_id for r in kept.collect()] == [1] and [r.upload_id for r in repeats.collect()] == [2]
+    assert "Window" not in _plan(kept) + _plan(repeats)
