@@ -118,10 +118,14 @@ def init_warehouse(spark: SparkSession, tables: dict[str, DataFrame], out_dir: s
 
 
 def _finished_runs(spark: SparkSession, wh_dir: str) -> DataFrame:
-    """The runs whose facts count: the given ones and those that were recorded as finished."""
-    given = spark.createDataFrame([(GIVEN,)], "run string")
+    """The runs whose facts count: the given ones and those that were recorded as finished.
+
+    They are a few rows, meant to be broadcast: shuffled by run, all facts of a run
+    would meet in one task.
+    """
+    given = F.broadcast(spark.createDataFrame([(GIVEN,)], "run string"))
     try:
-        return given.unionByName(spark.read.schema("run string").parquet(f"{wh_dir}/finished_runs")).distinct()
+        return F.broadcast(given.unionByName(spark.read.schema("run string").parquet(f"{wh_dir}/finished_runs")).distinct())
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -75,6 +75,15 @@ def test_merge_keeps_ids_unique_and_accounts_for_every_line(spark):
     assert [r["amount"] for r in spark.read.parquet(f"{out}/quarantine").collect()] == ["20000000000"]
 
 
+def test_facts_of_one_run_are_read_by_many_tasks(spark):
+    out = f"{work_dir(spark)}/merge-test-{uuid.uuid4().hex}"
+    small_warehouse(spark, out)
+    load.merge_sheets(spark, made_up_sheets(spark), out)
+    plan = load.merged_facts(spark, out)._jdf.queryExecution().executedPlan().toString()
+    joined = [line for line in plan.splitlines() if "Join" in line and "LeftSemi" in line]
+    assert joined and all("BroadcastHashJoin" in line for line in joined)
+
+
 def test_a_half_written_merge_is_completed_once(spark):
     out = f"{work_dir(spark)}/merge-test-{uuid.uuid4().hex}"
     small_warehouse(spark, out)
