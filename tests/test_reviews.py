@@ -195,3 +195,12 @@ def test_vendor_sequences(spark):
         got = {(tuple(r.vendors), r.sequences, r.support) for r in sequences.frequent_sequences(steps, support).collect()}
         assert got == {(p, n, n / len(weeks)) for p, n in held.items() if n >= least} and got
     assert sequences.frequent_sequences(steps.limit(0)).count() == 0
+
+
+def test_patterns_grow_without_grouping_occurrences(spark):
+    found = spark.sql("SELECT 'U' unit, DATE'2025-08-04' week, array('a') vendors, 2 done")
+    # Days as bits from Monday: b on Monday, Thursday and Friday, c on Tuesday only, d on Sunday.
+    steps = spark.sql("SELECT 'U' unit, DATE'2025-08-04' week, * FROM VALUES ('b', 25), ('c', 2), ('d', 64) s(vendor, days)")
+    longer = sequences.continued(found, steps)
+    assert sorted((r.vendors, r.done) for r in longer.collect()) == [(["a", "b"], 8), (["a", "d"], 64)]
+    assert "Aggregate" not in longer._jdf.queryExecution().executedPlan().toString()
