@@ -85,10 +85,13 @@ def normalize_vendor(c) -> Column:
     """Generic vendor clean-up used by the dashboard ledger.
 
     Lower-case, each of ``- _ / ( )`` to a space, collapse white space, trim,
-    then title-case.
+    then title-case.  Most names are plain words with one space between them
+    by then; those only need their capitals.
     """
-    v = F.regexp_replace(F.lower(_col(c)), _PUNCT, " ")
-    return title_case(strip(collapse_spaces(v)))
+    v = F.regexp_replace(_col(c), _PUNCT, " ")
+    uneven = v.startswith(" ") | v.endswith(" ") | v.contains("  ")
+    plain = ~(uneven | v.rlike(_NOT_PLAIN) | v.rlike(_LETTER_AFTER_DIGIT))
+    return F.when(plain, F.initcap(v)).otherwise(title_case(strip(collapse_spaces(F.lower(v)))))
 
 
 def canonical_vendor(c) -> Column:

@@ -55,6 +55,11 @@ def _reason(date_text: Column, amount: Column, day: Column) -> Column:
     )
 
 
+def _valid() -> Column:
+    """Lines without a reason for rejection; asked this way, each value is parsed once."""
+    return (F.col("__amount") > 0) & F.col("__day").isNotNull() & ~is_blank(F.col("date"))
+
+
 def fill_vendor(vendor: Column) -> Column:
     return F.when(vendor.isNull() | (vendor == ""), F.lit(UNKNOWN_VENDOR)).otherwise(vendor)
 
@@ -77,9 +82,7 @@ def clean_ledger(
     """
     raw = resolve_columns(raw)
     extras = [c for c in raw.columns if c not in RAW_COLUMNS]
-    parsed = _parsed(raw, amount_type, date_formats)
-    # The lines without a reason for rejection; asked this way, each value is parsed once.
-    kept = parsed.where((F.col("__amount") > 0) & F.col("__day").isNotNull() & ~is_blank(F.col("date")))
+    kept = _parsed(raw, amount_type, date_formats).where(_valid())
     vendor = fill_vendor(F.col("vendor"))
     return kept.select(
         F.col("__day").alias("day"),
@@ -100,10 +103,9 @@ def rejected_lines(raw: DataFrame, amount_type: str = "decimal(18,2)", date_form
     exactly once, so it can serve as a quarantine table.
     """
     raw = resolve_columns(raw)
-    parsed = _parsed(raw, amount_type, date_formats)
+    dropped = _parsed(raw, amount_type, date_formats).where(~F.coalesce(_valid(), F.lit(False)))
     reason = _reason(F.col("date"), F.col("__amount"), F.col("__day"))
-    out = parsed.withColumn("reason", reason).where(F.col("reason").isNotNull())
-    return out.drop("__amount", "__day")
+    return dropped.withColumn("reason", reason).drop("__amount", "__day")
 
 
 def in_month(df: DataFrame, year: int, month: int, col: str = "day") -> DataFrame:

@@ -17,13 +17,17 @@ from spendlens.sources.tables import LEDGER_SHEETS, read_table
 from spendlens.streaming import ingest
 
 
+#: Enough files for every core of a cluster to clean one; a batch of few files leaves the others idle.
+FILES_PER_BATCH = 200
+
+
 def arrivals(spark: SparkSession, data_dir: str, landing_dir: str) -> Iterator[None]:
-    """Land the earlier half of the sheets, then the later one; yields after each."""
+    """Land the earlier half of the sheets, then the later one, in as many files as their size asks for; yields after each."""
     sheets = read_table(spark, data_dir, LEDGER_SHEETS)
     middle = sheets.agg(F.percentile_approx(F.unix_micros("uploaded_at"), 0.5)).first()[0] or 0
     early = F.unix_micros("uploaded_at") <= middle
     for half in (early, ~early):
-        sheets.where(half).repartition(8, "upload_id").write.mode("append").parquet(landing_dir)
+        sheets.where(half).repartition("upload_id").write.mode("append").parquet(landing_dir)
         yield
 
 
@@ -32,7 +36,7 @@ def ledger_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_dir(spark, "ledger_stream")
     for _ in arrivals(spark, data_dir, f"{root}/landing"):
         ingest.run(ingest.start_ledger_ingest(
-            spark, f"{root}/landing", f"{root}/ledger", f"{root}/quarantine", f"{root}/checkpoints", sheets_per_batch=4
+            spark, f"{root}/landing", f"{root}/ledger", f"{root}/quarantine", f"{root}/checkpoints", sheets_per_batch=FILES_PER_BATCH
         ))
     return ingest.read_ledger(spark, f"{root}/ledger").select(
         "day", "month", "month_label", "vendor", "vendor_clean", "unit", "amount",
@@ -45,7 +49,7 @@ def stream_daily_unit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_dir(spark, "daily_unit_stream")
     for _ in arrivals(spark, data_dir, f"{root}/landing"):
         ingest.run(ingest.start_daily_unit_totals(
-            spark, f"{root}/landing", f"{root}/totals", f"{root}/checkpoints", sheets_per_batch=4
+            spark, f"{root}/landing", f"{root}/totals", f"{root}/checkpoints", sheets_per_batch=FILES_PER_BATCH
         ))
     return ingest.current_totals(spark, f"{root}/totals")
 

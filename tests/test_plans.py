@@ -89,6 +89,9 @@ def test_values_are_parsed_once_to_choose_lines(spark):
     assert clean.count() == 1
     # One pattern for the amount and one for the date.
     assert len(re.findall(r"regexp_(?:extract|replace)\((?:amount|date)#", _plan(clean))) == 2
+    rejected = ledger.rejected_lines(raw)
+    assert sorted(r.reason for r in rejected.collect()) == ["amount_invalid", "amount_not_positive", "date_invalid", "date_missing"]
+    assert len(re.findall(r"regexp_(?:extract|replace)\((?:amount|date)#", _plan(rejected.select("vendor")))) == 2
 
 
 def test_spellings_are_counted_before_their_keys_are_made(spark):
