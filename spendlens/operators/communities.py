@@ -41,6 +41,15 @@ from spendlens.operators.ranking import with_positions
 EPS = 1e-15
 
 
+def _with(rows: DataFrame, nodes: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join with a table of up to one row per node.
+
+    Such tables grow with the network and are joined many times a round.  They are
+    shuffled, as every broadcast would send them through Spark's driver.
+    """
+    return rows.join(nodes.hint("shuffle_hash"), key, how)
+
+
 def node_ids(edges: DataFrame) -> DataFrame:
     """Dense integer ids for the nodes (node_type, node) of a vendor-unit edge list."""
     nodes = edges.select(F.lit("vendor").alias("node_type"), F.col("vendor").alias("node")).unionByName(
@@ -53,7 +62,7 @@ def id_edges(edges: DataFrame, ids: DataFrame) -> DataFrame:
     """(src, dst, w): vendor id, unit id, weight as a double."""
     v = ids.where(F.col("node_type") == "vendor").select(F.col("node").alias("vendor"), F.col("id").alias("src"))
     u = ids.where(F.col("node_type") == "mess").select(F.col("node").alias("unit"), F.col("id").alias("dst"))
-    return edges.join(v, "vendor").join(u, "unit").select("src", "dst", F.col("weight").cast("double").alias("w"))
+    return _with(_with(edges, v, "vendor"), u, "unit").select("src", "dst", F.col("weight").cast("double").alias("w"))
 
 
 def _both_ways(e: DataFrame, a: str = "src", b: str = "dst") -> DataFrame:
@@ -70,8 +79,8 @@ def modularity(e: DataFrame, membership: DataFrame, m: float) -> float:
     """Q of the partition ``membership(id, c)`` of the graph ``e(src, dst, w)``."""
     mem_s = membership.select(F.col("id").alias("src"), F.col("c").alias("cs"))
     mem_d = membership.select(F.col("id").alias("dst"), F.col("c").alias("cd"))
-    inside = e.join(mem_s, "src").join(mem_d, "dst").where(F.col("cs") == F.col("cd")).agg(F.sum("w")).first()[0] or 0.0
-    deg = node_degrees(e).join(membership, "id").groupBy("c").agg(F.sum("k").alias("D"))
+    inside = _with(_with(e, mem_s, "src"), mem_d, "dst").where(F.col("cs") == F.col("cd")).agg(F.sum("w")).first()[0] or 0.0
+    deg = _with(node_degrees(e), membership, "id").groupBy("c").agg(F.sum("k").alias("D"))
     sq = deg.agg(F.sum(F.col("D") * F.col("D"))).first()[0] or 0.0
     return inside / m - sq / (4.0 * m * m)
 
@@ -85,8 +94,8 @@ EDGE, DEGREE = 0, 1
 def _community_graph(e: DataFrame, membership: DataFrame) -> DataFrame:
     mem_s = membership.select(F.col("id").alias("src"), F.col("c").alias("a"))
     mem_d = membership.select(F.col("id").alias("dst"), F.col("c").alias("b"))
-    ce = e.join(mem_s, "src").join(mem_d, "dst").select("a", "b", "w", F.lit(EDGE).alias("kind"))
-    deg = node_degrees(e).join(membership, "id").select(
+    ce = _with(_with(e, mem_s, "src"), mem_d, "dst").select("a", "b", "w", F.lit(EDGE).alias("kind"))
+    deg = _with(node_degrees(e), membership, "id").select(
         F.col("c").alias("a"), F.col("c").alias("b"), F.col("k").alias("w"), F.lit(DEGREE).alias("kind")
     )
     return _contract(ce.unionByName(deg))
@@ -105,9 +114,8 @@ def _pointers(graph: DataFrame, m: float) -> DataFrame:
     ce = graph.where(F.col("kind") == EDGE)
     deg = graph.where(F.col("kind") == DEGREE).select(F.col("a").alias("c"), F.col("w").alias("D"))
     d = _both_ways(ce, "a", "b")
-    d = d.join(deg.select(F.col("c").alias("x"), F.col("D").alias("Dx")), "x").join(
-        deg.select(F.col("c").alias("y"), F.col("D").alias("Dy")), "y"
-    )
+    d = _with(d, deg.select(F.col("c").alias("x"), F.col("D").alias("Dx")), "x")
+    d = _with(d, deg.select(F.col("c").alias("y"), F.col("D").alias("Dy")), "y")
     d = d.withColumn("g", F.col("w") / m - F.col("Dx") * F.col("Dy") / (2.0 * m * m)).where(F.col("g") > EPS)
     return d.groupBy("x").agg(F.max(F.struct("g", (-F.col("y")).alias("ny"), "y", "Dx")).alias("b")).select(
         "x", F.col("b.y").alias("t"), F.col("b.g").alias("g"), F.col("b.Dx").alias("Dx")
@@ -118,7 +126,7 @@ def _merge_round(best: DataFrame, m: float) -> DataFrame:
     """Mapping (mover x → receiver t) of one round of safe merges."""
     t1 = best.select(F.col("x").alias("t"), F.col("t").alias("tt"))
     t2 = best.select(F.col("x").alias("tt"), F.col("t").alias("ttt"))
-    chain = best.join(t1, "t", "left").join(t2, "tt", "left")
+    chain = _with(_with(best, t1, "t", "left"), t2, "tt", "left")
     # x is stationary when it is the smaller end of a mutual pair; its target
     # is stationary when it has no pointer or is the smaller end of its pair.
     x_stays = (F.col("tt") == F.col("x")) & (F.col("x") < F.col("t"))
@@ -133,7 +141,7 @@ def _merge_round(best: DataFrame, m: float) -> DataFrame:
     lb = F.col("sg") - (F.col("sd") * F.col("sd") - F.col("sd2")) / (4.0 * m * m)
     stats = stats.select("t", (lb > 0).alias("all"), F.col("top.x").alias("top_x"))
     return (
-        moving.join(stats, "t")
+        _with(moving, stats, "t")
         .where(F.col("all") | (F.col("x") == F.col("top_x")))
         .select("x", "t")
     )
@@ -141,13 +149,13 @@ def _merge_round(best: DataFrame, m: float) -> DataFrame:
 
 def _apply(mapping: DataFrame, membership: DataFrame) -> DataFrame:
     m = mapping.select(F.col("x").alias("c"), F.col("t").alias("nc"))
-    return membership.join(m, "c", "left").select("id", F.coalesce("nc", "c").alias("c"))
+    return _with(membership, m, "c", "left").select("id", F.coalesce("nc", "c").alias("c"))
 
 
 def _remap_graph(graph: DataFrame, mapping: DataFrame) -> DataFrame:
     ma = mapping.select(F.col("x").alias("a"), F.col("t").alias("na"))
     mb = mapping.select(F.col("x").alias("b"), F.col("t").alias("nb"))
-    moved = graph.join(ma, "a", "left").join(mb, "b", "left").select(
+    moved = _with(_with(graph, ma, "a", "left"), mb, "b", "left").select(
         F.coalesce("na", "a").alias("a"), F.coalesce("nb", "b").alias("b"), "w", "kind"
     )
     return _contract(moved)
@@ -185,17 +193,16 @@ def local_moves(e: DataFrame, ids: DataFrame, membership: DataFrame, m: float) -
     stale = 0
     for sweep in itertools.count():
         side = "vendor" if sweep % 2 == 0 else "mess"
-        deg = k.join(membership, "id").groupBy("c").agg(F.sum("k").alias("D"))
-        nb = _both_ways(e).join(side_of.where(F.col("node_type") == side).select(F.col("id").alias("x")), "x", "left_semi")
-        nb = nb.join(membership.select(F.col("id").alias("y"), F.col("c").alias("cy")), "y")
+        deg = _with(k, membership, "id").groupBy("c").agg(F.sum("k").alias("D"))
+        nb = _with(_both_ways(e), side_of.where(F.col("node_type") == side).select(F.col("id").alias("x")), "x", "left_semi")
+        nb = _with(nb, membership.select(F.col("id").alias("y"), F.col("c").alias("cy")), "y")
         kin = nb.groupBy("x", "cy").agg(F.sum("w").alias("kin"))
         cur = membership.select(F.col("id").alias("x"), F.col("c").alias("cx"))
-        kin = kin.join(cur, "x").join(k.select(F.col("id").alias("x"), "k"), "x")
+        kin = _with(_with(kin, cur, "x"), k.select(F.col("id").alias("x"), "k"), "x")
         own = kin.where(F.col("cy") == F.col("cx")).select("x", F.col("kin").alias("kown"))
-        cand = kin.where(F.col("cy") != F.col("cx")).join(own, "x", "left").fillna(0.0, ["kown"])
-        cand = cand.join(deg.select(F.col("c").alias("cy"), F.col("D").alias("Dy")), "cy").join(
-            deg.select(F.col("c").alias("cx"), F.col("D").alias("Dx")), "cx"
-        )
+        cand = _with(kin.where(F.col("cy") != F.col("cx")), own, "x", "left").fillna(0.0, ["kown"])
+        cand = _with(cand, deg.select(F.col("c").alias("cy"), F.col("D").alias("Dy")), "cy")
+        cand = _with(cand, deg.select(F.col("c").alias("cx"), F.col("D").alias("Dx")), "cx")
         gain = (F.col("kin") - F.col("kown")) / m - F.col("k") * (F.col("Dy") - F.col("Dx") + F.col("k")) / (2.0 * m * m)
         best = cand.withColumn("gain", gain).where(F.col("gain") > EPS).groupBy("x").agg(
             F.max(F.struct("gain", (-F.col("cy")).alias("n"), "cy")).alias("b")
@@ -205,7 +212,7 @@ def local_moves(e: DataFrame, ids: DataFrame, membership: DataFrame, m: float) -
             if stale >= 2:
                 break
             continue
-        moved = materialize(membership.join(best, "id", "left").select("id", F.coalesce("nc", "c").alias("c")), "moves")
+        moved = materialize(_with(membership, best, "id", "left").select("id", F.coalesce("nc", "c").alias("c")), "moves")
         q_new = modularity(e, moved, m)
         if q_new > q + EPS:
             membership, q, stale = moved, q_new, 0
@@ -239,12 +246,12 @@ def detect(edges: DataFrame, method: str = "greedy") -> DataFrame:
         q = modularity(e, membership, m)
     else:
         q = None
-    labelled = membership.join(ids, "id")
+    labelled = _with(membership, ids, "id")
     sizes = labelled.groupBy("c").agg(
         F.count(F.lit(1)).alias("size"), F.min(F.struct("node_type", "node")).alias("first")
     ).select("c", (-F.col("size")).alias("neg_size"), F.col("first.node_type").alias("ft"), F.col("first.node").alias("fn"))
     ranked = with_positions(sizes, ["neg_size", "ft", "fn"], position="community_id")
-    out = labelled.join(ranked.select("c", "community_id"), "c").select(
+    out = _with(labelled, ranked.select("c", "community_id"), "c").select(
         "node_type", "node", F.col("community_id").cast("int").alias("community_id"),
         F.lit(q).cast("double").alias("modularity"),
     )

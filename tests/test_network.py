@@ -93,3 +93,12 @@ def test_partition_laws_on_sheets(spark, small_dir, method):
     edges = [(r["vendor"], r["unit"], float(r["weight"])) for r in edges_df.collect()]
     rows = cm.detect(edges_df, method).collect()
     _check_partition(edges, rows, connected=(method == "greedy"))
+
+
+def test_node_tables_are_not_sent_through_the_driver(spark):
+    edges = spark.createDataFrame([(1, 2, 1.0), (3, 2, 2.0)], "src long, dst long, w double")
+    membership = spark.createDataFrame([(1, 1), (2, 2), (3, 3)], "id long, c long")
+    graph = cm._community_graph(edges, membership)
+    assert sorted(r.w for r in graph.where("kind = 0").collect()) == [1.0, 2.0]
+    plan = cm._pointers(graph, 3.0)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "BroadcastExchange" not in plan
