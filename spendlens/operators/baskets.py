@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def baskets(df: DataFrame, keys=("day", "unit"), item: str = "vendor_clean") -> DataFrame:
-    """One row per basket key with its distinct items sorted by code point."""
-    return df.groupBy(*keys).agg(F.array_sort(F.collect_set(item)).alias("items"))
+def baskets(df: DataFrame, keys=("day", "unit"), item: str = "vendor_clean", amount: str | None = None) -> DataFrame:
+    """One row per basket key with its distinct items sorted by code point, and the sum of ``amount`` if named."""
+    items = F.array_sort(F.collect_set(item)).alias("items")
+    return df.groupBy(*keys).agg(items, *([F.sum(amount).alias(amount)] if amount else []))
 
 
 def basket_items(b: DataFrame, keys=("day", "unit")) -> DataFrame:

@@ -166,7 +166,7 @@ def merge_communities(
 ) -> DataFrame:
     """Run merge rounds until no neighbouring pair has a positive gain.
 
-    Each round's merges and the contracted community graph are written to
+    Each round's pointers, merges and the contracted community graph are written to
     the shared work folder and read back as plain scans (a checkpoint would
     carry the producing plan's constraints, which compound over rounds).
     Membership gains one join per round and is written every
@@ -175,7 +175,9 @@ def merge_communities(
     membership = materialize(membership, "membership")
     graph = materialize(_community_graph(e, membership), "community-graph")
     for r in itertools.count():
-        mapping = materialize(_merge_round(_pointers(graph, m), m), "merges")
+        # Stored, as the merges follow each pointer to the next one and on.
+        pointers = materialize(_pointers(graph, m), "pointers")
+        mapping = materialize(_merge_round(pointers, m), "merges")
         if not mapping.take(1):
             break
         membership = _apply(mapping, membership)

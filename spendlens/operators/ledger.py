@@ -56,8 +56,8 @@ def _reason(date_text: Column, amount: Column, day: Column) -> Column:
 
 
 def _valid() -> Column:
-    """Lines without a reason for rejection; asked this way, each value is parsed once."""
-    return (F.col("__amount") > 0) & F.col("__day").isNotNull() & ~is_blank(F.col("date"))
+    """Lines without a reason for rejection; a blank date gives no day."""
+    return (F.col("__amount") > 0) & F.col("__day").isNotNull()
 
 
 def fill_vendor(vendor: Column) -> Column:

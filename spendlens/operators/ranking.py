@@ -18,7 +18,9 @@ and cuts the lineage, so a lost executor cannot change it either.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.config import work_dir
@@ -83,12 +85,15 @@ def with_positions(
     ).drop("__tb", "__pid", "__local", "__first", "__offset")
 
 
-def rank_counts(counts: DataFrame, value: str, by=(), width: float = 1000.0) -> DataFrame:
+def rank_counts(counts: DataFrame, value: str, by=(), width: float = 1000.0, places=None) -> DataFrame:
     """Add ``before``, the rows below each value in its group, and ``n``, the group's size.
 
     ``counts`` holds one row per group and distinct value, with its number of
     rows in ``c``.  Values are summed up within slices of ``width``, then over
     the slices of a group, so no task gets all values of a large group.
+
+    ``places`` lists the positions (1..n, as expressions over ``n``) that the
+    caller asks for; slices without any of them are then left out unsorted.
     """
     by = list(by)
     # A slice that is never null needs no filter, so both readers below share one shuffle of the counts.
@@ -97,10 +102,13 @@ def rank_counts(counts: DataFrame, value: str, by=(), width: float = 1000.0) ->
     group = Window.partitionBy(*by)
     slices = sliced.groupBy(*by, "__slice").agg(F.sum("c").alias("__rows"))
     slices = slices.select(
-        *by, "__slice",
+        *by, "__slice", "__rows",
         F.coalesce(F.sum("__rows").over(group.orderBy("__slice").rowsBetween(*earlier)), F.lit(0)).alias("__lower"),
         F.sum("__rows").over(group).alias("n"),
     )
+    if places:
+        within = [(F.col("__lower") < p) & (p <= F.col("__lower") + F.col("__rows")) for p in places]
+        slices = slices.where(reduce(Column.__or__, within))
     inside = F.sum("c").over(Window.partitionBy(*by, "__slice").orderBy(value).rowsBetween(*earlier))
-    ranked = sliced.withColumn("__inside", F.coalesce(inside, F.lit(0))).join(slices, [*by, "__slice"])
+    ranked = sliced.join(slices.drop("__rows"), [*by, "__slice"]).withColumn("__inside", F.coalesce(inside, F.lit(0)))
     return ranked.withColumn("before", F.col("__lower") + F.col("__inside")).drop("__slice", "__lower", "__inside")

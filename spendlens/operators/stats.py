@@ -49,13 +49,34 @@ def shape(df: DataFrame, col: str = "amount", by=()) -> DataFrame:
     return df.groupBy(*by).agg(F.skewness(x).alias("skewness"), F.kurtosis(x).alias("kurtosis"))
 
 
+def shape_of_counts(counts: DataFrame) -> DataFrame:
+    """The same two figures from the counts ``c`` of the values ``x``; no row without data."""
+    x, c = F.col("x"), F.col("c")
+    mean = counts.agg(F.sum(x * c) / F.sum(c)).scalar()
+    powers = [F.sum(c * F.pow(x - mean, F.lit(float(k)))).alias(f"m{k}") for k in (2, 3, 4)]
+    sums = counts.agg(F.sum(c).alias("n"), (F.min(x) < F.max(x)).alias("spread"), *powers).where("n > 0")
+    n, m2 = F.col("n"), F.col("m2")
+    return sums.select(
+        F.when(F.col("spread"), F.sqrt(n) * F.col("m3") / F.sqrt(m2 * m2 * m2)).alias("skewness"),
+        F.when(F.col("spread"), n * F.col("m4") / (m2 * m2) - 3.0).alias("kurtosis"),
+    )
+
+
 def modal_value(df: DataFrame, col: str = "amount") -> DataFrame:
     """The most frequent exact value (smallest on ties) and its count.
 
     Values are counted with a partial aggregation, then the winner is picked
     by one more aggregate; always one row (nulls when there is no data).
     """
-    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("c"))
+    return mode_of_counts(exact_counts(df, col), col)
+
+
+def exact_counts(df: DataFrame, col: str = "amount") -> DataFrame:
+    """How often each distinct value occurs: the value in its own type and its count ``c``."""
+    return df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("c"))
+
+
+def mode_of_counts(counts: DataFrame, col: str = "amount") -> DataFrame:
     return counts.agg(
         F.min_by(F.col(col), F.struct(-F.col("c"), F.col(col))).alias("mode"),
         F.max("c").alias("occurrences"),
@@ -75,14 +96,14 @@ def exact_quantiles(df: DataFrame, col: str = "amount", probs=QUARTILES, by=(),
 def quantiles_of_counts(counts: DataFrame, probs=QUARTILES, by=(), names=None) -> DataFrame:
     """The same quantiles from value counts; only the values around each one are kept."""
     names = names or [f"q{int(round(p * 100))}" for p in probs]
-    ranked = rank_counts(counts, "x", by)
+    heights = [(F.col("n") - 1) * F.lit(p) for p in probs]
+    ranked = rank_counts(counts, "x", by, places=[end(h) + 1 for h in heights for end in (F.floor, F.ceil)])
 
     def holds(place):
         return (F.col("before") < place) & (place <= F.col("before") + F.col("c"))
 
     aggs, wanted = [], F.lit(False)
-    for p, name in zip(probs, names):
-        h = (F.col("n") - 1) * F.lit(p)
+    for h, name in zip(heights, names):
         lo, hi = holds(F.floor(h) + 1), holds(F.ceil(h) + 1)
         wanted = wanted | lo | hi
         aggs += [
@@ -100,7 +121,11 @@ def quantiles_of_counts(counts: DataFrame, probs=QUARTILES, by=(), names=None) -
 
 def quartiles(df: DataFrame, col: str = "amount", by=()) -> DataFrame:
     """q1, median, q3 and iqr; one row of nulls when a global input is empty."""
-    q = exact_quantiles(df, col, QUARTILES, by, names=["q1", "median", "q3"])
+    return quartiles_of_counts(value_counts(df, col, by), by)
+
+
+def quartiles_of_counts(counts: DataFrame, by=()) -> DataFrame:
+    q = quantiles_of_counts(counts, QUARTILES, by, names=["q1", "median", "q3"])
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     if by:
         return q
@@ -137,19 +162,21 @@ STATISTICS = (*MOMENTS, *QUANTILES, "Mode", *SHAPE)
 def chosen_statistics(df: DataFrame, chosen=STATISTICS, col: str = "amount") -> DataFrame:
     """One row per chosen statistic with its value and display label; no rows without data.
 
-    Only the passes that the choice needs are made.
+    All but the moments come from the counts of the distinct values, which are
+    stored once.  Only the passes that the choice needs are made.
     """
     if not chosen:
         raise ValueError("choose at least one statistic")
     if unknown := set(chosen) - set(STATISTICS):
         raise ValueError(f"unknown statistics: {', '.join(sorted(unknown))}")
-    every = df.withColumn("every", F.lit(0))
+    if set(chosen) - set(MOMENTS):
+        counts = materialize(exact_counts(df, col), "value-counts")
+        values = counts.select(_x(col).alias("x"), "c")
     passes = [
         (MOMENTS, lambda: moments(df, col).where("n > 0")),
-        (QUANTILES, lambda: quartiles(df, col).where("median IS NOT NULL")),
-        ({"Mode": "mode"}, lambda: modal_value(df, col).where("mode IS NOT NULL")),
-        # Grouped by a constant, so that no data gives no row.
-        (SHAPE, lambda: shape(every, col, by=("every",))),
+        (QUANTILES, lambda: quartiles_of_counts(values).where("median IS NOT NULL")),
+        ({"Mode": "mode"}, lambda: mode_of_counts(counts, col).where("mode IS NOT NULL")),
+        (SHAPE, lambda: shape_of_counts(values)),
     ]
     parts = []
     for names, compute in passes:
